@@ -1,0 +1,130 @@
+"""A Python data source over landed record files (batch scans by slice).
+
+``spark.read.format("landed")`` reads a landed Parquet table in parallel
+tasks. Partitions are either contiguous ranges of ``read_batch`` (the default,
+sized by row counts read from the file footers) or fixed time slices
+``(start + k*width, start + (k+1)*width]`` of a timestamp column, one task per
+slice, the last clipped at ``end``. Equality filters on the landed columns are
+accepted by ``pushFilters`` and applied while reading, so the scan never
+returns rows the query does not need. Rows are returned as Arrow batches.
+
+Options: ``path`` (file or folder), ``slice_column``, ``slice_start``,
+``slice_end``, ``slice_width_seconds`` (at least 60), ``tasks`` (range mode).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from typing import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
+
+_SCHEMA = ("source_table string, feed string, record_key string, cursor_at timestamp, "
+           "payload string, read_batch bigint, fetched_at timestamp")
+
+
+class _Slice(InputPartition):
+    def __init__(self, no: int, lo, hi, column: str | None):
+        self.no, self.lo, self.hi, self.column = no, lo, hi, column
+
+
+def _parse_time(text: str) -> dt.datetime:
+    t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+
+
+class LandedReader(DataSourceReader):
+    def __init__(self, options: dict, schema):
+        self.options = options
+        self.schema = schema
+        self.equals: list[tuple[str, object]] = []
+
+    def pushFilters(self, filters):
+        names = {f.name for f in self.schema.fields}
+        for f in filters:
+            if isinstance(f, EqualTo) and len(f.attribute) == 1 and f.attribute[0] in names:
+                self.equals.append((f.attribute[0], f.value))
+            else:
+                yield f
+
+    def partitions(self):
+        o = self.options
+        column = o.get("slice_column")
+        if column:
+            start = _parse_time(o["slice_start"])
+            end = _parse_time(o["slice_end"])
+            width = dt.timedelta(seconds=max(60, int(float(o.get("slice_width_seconds", 86400)))))
+            parts, k, lo = [], 0, start
+            while lo < end:
+                hi = min(lo + width, end)
+                parts.append(_Slice(k, lo, hi, column))
+                k, lo = k + 1, hi
+            return parts
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(o["path"], format="parquet")
+        batches = dataset.to_table(columns=["read_batch"]).column("read_batch")
+        import pyarrow.compute as pc
+
+        lo_b, hi_b = pc.min(batches).as_py(), pc.max(batches).as_py()
+        if lo_b is None:
+            return [_Slice(0, None, None, None)]
+        tasks = max(1, int(o.get("tasks", 8)))
+        step = max(1, (hi_b - lo_b + tasks) // tasks)
+        parts, k, lo = [], 0, lo_b - 1
+        while lo < hi_b:
+            parts.append(_Slice(k, lo, min(lo + step, hi_b), "read_batch"))
+            k, lo = k + 1, lo + step
+        # rows with a null read_batch go to one extra task
+        parts.append(_Slice(k, None, None, "read_batch"))
+        return parts
+
+    def read(self, partition: _Slice) -> Iterator:
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(self.options["path"], format="parquet")
+        cond = None
+        for name, value in self.equals:
+            c = ds.field(name) == value
+            cond = c if cond is None else cond & c
+        if partition.column is not None:
+            col = ds.field(partition.column)
+            if partition.lo is None:
+                c = col.is_null()
+            else:
+                c = (col > partition.lo) & (col <= partition.hi)
+            cond = c if cond is None else cond & c
+        names = [f.name for f in self.schema.fields]
+        scanner = dataset.scanner(columns=names, filter=cond)
+        for batch in scanner.to_batches():
+            if batch.num_rows:
+                yield batch
+
+
+class LandedSource(DataSource):
+    """Landed change records, read in parallel slices."""
+
+    @classmethod
+    def name(cls):
+        return "landed"
+
+    def schema(self):
+        return _SCHEMA
+
+    def reader(self, schema):
+        return LandedReader(self.options, schema)
+
+
+def read_landed(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read landed records through the ``landed`` source (registers it once)."""
+    from rivulet.session import ship_code
+
+    ship_code()
+    spark.dataSource.register(LandedSource)
+    if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    reader = spark.read.format("landed").option("path", path)
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()
