@@ -95,11 +95,18 @@ class LandedReader(DataSourceReader):
             else:
                 c = (col > partition.lo) & (col <= partition.hi)
             cond = c if cond is None else cond & c
-        names = [f.name for f in self.schema.fields]
+        import pyarrow as pa
+
+        names = [f.name for f in self.schema.fields if f.name != "slice_no"]
+        sliced = "slice_no" in self.schema.names
         scanner = dataset.scanner(columns=names, filter=cond)
         for batch in scanner.to_batches():
-            if batch.num_rows:
-                yield batch
+            if not batch.num_rows:
+                continue
+            if sliced:
+                no = pa.array([partition.no] * batch.num_rows, pa.int64())
+                batch = pa.RecordBatch.from_arrays(batch.columns + [no], names=names + ["slice_no"])
+            yield batch
 
 
 class LandedSource(DataSource):
@@ -110,6 +117,8 @@ class LandedSource(DataSource):
         return "landed"
 
     def schema(self):
+        if self.options.get("slice_column"):
+            return _SCHEMA + ", slice_no bigint"
         return _SCHEMA
 
     def reader(self, schema):
