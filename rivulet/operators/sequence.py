@@ -82,3 +82,28 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list
     if following:
         j = j.withColumn("_next", F.coalesce(F.lead(payload).over(w_in), F.col("_edge_next")))
     return j.drop(_B, "_edge_prev", "_edge_next")
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], marker: str,
+                  carry: list[str], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_last``: struct of ``order + carry`` of the latest marked row at or before each row.
+
+    Rows where ``marker`` is true are the ones carried (for an as-of join:
+    readings marked, probes unmarked). Rows of a heavy key are split into
+    ranges; each range takes the last marked row of earlier ranges from a
+    per-range summary, so no key is processed in one task.
+    """
+    d = assign_ranges(df, keys, order[0], rows_per_range)
+    fields = list(dict.fromkeys(order + carry))
+    payload = F.when(F.col(marker), F.struct(*[F.col(c) for c in fields]))
+    ordkey = F.struct(*[F.col(c) for c in order])
+    summary = d.where(F.col(marker)).groupBy(*keys, _B).agg(
+        F.max_by(F.struct(*[F.col(c) for c in fields]), ordkey).alias("_rng_last"))
+    ranges = d.select(*keys, _B).distinct()
+    w_rng = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = ranges.join(summary, on=keys + [_B], how="left").select(
+        *keys, _B, F.last("_rng_last", ignorenulls=True).over(w_rng).alias("_carry_in"))
+    j = d.join(carry_in, on=keys + [_B], how="inner")
+    w_in = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = F.last(payload, ignorenulls=True).over(w_in)
+    return j.withColumn("_last", F.coalesce(local, F.col("_carry_in"))).drop(_B, "_carry_in")
