@@ -93,18 +93,18 @@ def to_date_any(text: Column) -> Column:
     branches = None
     for regex, pattern in DATE_FORMS:
         cond = t.rlike(regex)
-        val = F.try_to_date(t, F.lit(pattern))
+        val = F.try_to_date(t, pattern)
         branches = F.when(cond, val) if branches is None else branches.when(cond, val)
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
-    branches = branches.when(iso, F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+    branches = branches.when(iso, F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     compact = t.rlike(r"^\d{8}$")
-    return branches.when(compact, F.try_to_date(t, F.lit("yyyyMMdd")))
+    return branches.when(compact, F.try_to_date(t, "yyyyMMdd"))
 
 
 def to_date_compact(text: Column) -> Column:
     """Date from ``YYYYMMDD`` text (as used by imaging tags); else null."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def to_timestamp_any(text: Column, epoch: str = "seconds") -> Column:
