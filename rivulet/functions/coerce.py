@@ -171,3 +171,8 @@ def to_long_array(v: Column) -> Column:
     return F.when(is_null, F.lit(None).cast("array<bigint>")) \
         .when(arr.isNotNull(), as_list) \
         .otherwise(F.array(to_long(variant_text(v))))
+
+
+def variant_or_null_text(v: Column) -> Column:
+    """Text of a variant value (strings unquoted), null for a missing value or JSON null."""
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), v.try_cast("string"))

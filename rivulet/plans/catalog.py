@@ -64,3 +64,44 @@ def catalog_fill_missing(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("category", "_category").alias("category"),
         (F.col("price").isNull() & F.col("_price").isNotNull()).alias("price_filled"),
         (F.col("category").isNull() & F.col("_category").isNotNull()).alias("category_filled"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_DEDUPED_SNAPSHOTS_SQL = """
+SELECT snapshot_no, taken_at, product_id, name, price, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_no, product_id
+                               ORDER BY name DESC NULLS LAST, price DESC NULLS LAST, category DESC NULLS LAST) AS rn
+  FROM catalog_snapshots) WHERE rn = 1
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH s AS ({_DEDUPED_SNAPSHOTS_SQL}),
+cur AS (SELECT * FROM s WHERE snapshot_no = (SELECT max(snapshot_no) FROM s)),
+prev AS (SELECT * FROM s WHERE snapshot_no = (SELECT max(snapshot_no) FROM s
+                                             WHERE snapshot_no < (SELECT max(snapshot_no) FROM s)))
+SELECT coalesce(c.product_id, p.product_id) AS product_id, c.name, c.price, c.category,
+       CASE WHEN p.product_id IS NULL THEN 'insert' WHEN c.product_id IS NULL THEN 'delete'
+            WHEN c.name IS NOT DISTINCT FROM p.name AND c.price IS NOT DISTINCT FROM p.price
+                 AND c.category IS NOT DISTINCT FROM p.category THEN 'unchanged'
+            ELSE 'update' END AS change
+FROM cur c FULL OUTER JOIN prev p ON c.product_id = p.product_id
+"""
+
+FILLED_CATALOG_SQL = f"""
+WITH s AS ({_DEDUPED_SNAPSHOTS_SQL}),
+base AS (SELECT * FROM s WHERE snapshot_no = (SELECT max(snapshot_no) FROM s))
+SELECT b.product_id, b.name,
+       coalesce(b.price, (SELECT e.price FROM s e WHERE e.product_id = b.product_id
+                          AND e.snapshot_no < b.snapshot_no AND e.price IS NOT NULL
+                          ORDER BY e.snapshot_no DESC LIMIT 1)) AS price,
+       coalesce(b.category, (SELECT e.category FROM s e WHERE e.product_id = b.product_id
+                             AND e.snapshot_no < b.snapshot_no AND e.category IS NOT NULL
+                             ORDER BY e.snapshot_no DESC LIMIT 1)) AS category,
+       b.price IS NULL AND EXISTS (SELECT 1 FROM s e WHERE e.product_id = b.product_id
+                                   AND e.snapshot_no < b.snapshot_no AND e.price IS NOT NULL) AS price_filled,
+       b.category IS NULL AND EXISTS (SELECT 1 FROM s e WHERE e.product_id = b.product_id
+                                      AND e.snapshot_no < b.snapshot_no AND e.category IS NOT NULL)
+         AS category_filled
+FROM base b
+"""

@@ -69,3 +69,42 @@ def most_recent_messages(spark: SparkSession, root: str, k: int = 5) -> DataFram
     w = Window.partitionBy("channel_id").orderBy(F.desc("created_at"), F.desc("message_id"))
     ranked = cur.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("channel_id", F.col("rank").cast("int"), "message_id", "created_at", "from_user")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CURRENT_MESSAGES_SQL = """
+WITH v AS (
+  SELECT *, deleted_at IS NOT NULL OR removed IS NOT NULL AS is_delete,
+         CAST(last_modified_at AS TIMESTAMPTZ) AS lm FROM chat_messages
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, message_id
+                               ORDER BY lm DESC, is_delete DESC, body DESC) AS rn FROM v
+)
+SELECT team_id, channel_id, message_id, reply_to_id, CAST(created_at AS TIMESTAMPTZ) AS created_at,
+       lm AS last_modified_at, from_user, body_type, body
+FROM r WHERE rn = 1 AND NOT is_delete
+"""
+
+CHANNEL_ACTIVITY_SQL = f"""
+SELECT team_id, channel_id, count(*) AS messages, max(created_at) AS newest, min(created_at) AS oldest
+FROM ({CURRENT_MESSAGES_SQL}) GROUP BY team_id, channel_id
+ORDER BY messages DESC, team_id, channel_id LIMIT 20
+"""
+
+RECENT_MESSAGES_SQL = f"""
+SELECT channel_id, rank, message_id, created_at, from_user FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY channel_id ORDER BY created_at DESC, message_id DESC) AS INTEGER)
+         AS rank
+  FROM ({CURRENT_MESSAGES_SQL})) WHERE rank <= 5
+"""
+
+THREAD_ACTIVITY_SQL = f"""
+WITH m AS ({CURRENT_MESSAGES_SQL})
+SELECT h.channel_id, h.message_id, count(*) AS reply_count, max(r.created_at) AS latest_reply,
+       substr(h.body, 1, 80) AS preview
+FROM m h JOIN m r ON r.channel_id = h.channel_id AND r.reply_to_id = h.message_id
+WHERE h.reply_to_id IS NULL
+GROUP BY h.channel_id, h.message_id, h.body
+ORDER BY reply_count DESC, latest_reply DESC, h.message_id LIMIT 10
+"""

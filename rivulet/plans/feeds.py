@@ -132,7 +132,6 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("_v")
     parsed = v.isNotNull()
     table = F.col("source_table")
-    key_field = F.coalesce(*[F.when(table == t, F.lit(k)) for t, k in L.KEY_FIELDS.items()])
     key_null = F.lit(False)
     all_null = F.lit(False)
     for t, k in L.KEY_FIELDS.items():
@@ -147,7 +146,6 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     for path in (["amount"], ["value", "count"], ["value", "measure"]):
         text = get_text(v, path)
         bad = bad | (text.isNotNull() & ~C.is_number_text(text))
-    del key_field
     flags = {
         "unparsable": ~parsed,
         "null_key": F.col("record_key").isNull(),
@@ -226,3 +224,83 @@ def reconcile_orders(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Orders keys missing, unexpected or different between two synced tables."""
     return Q.reconcile(expected, actual, ["order_id"], ["user_id", "amount", "status", "updated_at"],
                        "updated_at")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CURSOR_RANGE_SQL = """
+SELECT * FROM change_records
+WHERE cursor_at > TIMESTAMPTZ '2024-02-01 00:00:00+00' AND cursor_at <= TIMESTAMPTZ '2024-02-15 00:00:00+00'
+"""
+
+LATEST_USERS_SINCE_LOOKBACK_SQL = """
+WITH s AS (
+  SELECT record_key, cursor_at, payload FROM change_records
+  WHERE source_table = 'users' AND feed = 'changes' AND record_key IS NOT NULL
+    AND cursor_at >= TIMESTAMPTZ '2024-02-29 18:00:00+00'
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY record_key ORDER BY cursor_at DESC, payload DESC) AS rn FROM s
+)
+SELECT record_key, cursor_at, payload FROM r WHERE rn = 1
+"""
+
+BOUNDED_BATCH_SQL = """
+WITH c AS (
+  SELECT * FROM change_records WHERE cursor_at > TIMESTAMPTZ '2024-02-01 00:00:00+00'
+), cut AS (
+  SELECT max(cursor_at) AS c, count(*) AS n
+  FROM (SELECT cursor_at FROM c ORDER BY cursor_at LIMIT 1000)
+)
+SELECT c.* FROM c, cut WHERE cut.n < 1000 OR c.cursor_at <= cut.c
+"""
+
+WINDOW_BATCHES_SQL = """
+WITH s AS (SELECT min(cursor_at) AS st FROM change_records),
+w AS (
+  SELECT k AS window_no, st + k * INTERVAL 7 DAY AS window_start,
+         least(st + (k + 1) * INTERVAL 7 DAY, TIMESTAMPTZ '2024-03-31 00:00:00+00') AS window_end
+  FROM s, range(0, 100) t(k)
+  WHERE st + k * INTERVAL 7 DAY < TIMESTAMPTZ '2024-03-31 00:00:00+00'
+)
+SELECT window_no, window_start, window_end,
+       (SELECT count(*) FROM change_records r
+        WHERE (r.cursor_at > w.window_start OR (w.window_no = 0 AND r.cursor_at = w.window_start))
+          AND r.cursor_at <= w.window_end) AS rows
+FROM w
+"""
+
+NEXT_CURSOR_SQL = """
+SELECT source_table, feed,
+       coalesce(greatest(TIMESTAMPTZ '2024-01-01 00:00:00+00',
+                         least(max(cursor_at), TIMESTAMPTZ '2024-03-15 00:00:00+00')),
+                TIMESTAMPTZ '2024-01-01 00:00:00+00') AS next_cursor
+FROM change_records GROUP BY source_table, feed
+"""
+
+LATE_ROWS_SQL = """
+WITH r AS (SELECT * FROM change_records WHERE cursor_at IS NOT NULL),
+p AS (
+  SELECT r.*, (SELECT max(q.cursor_at) FROM r q
+               WHERE q.source_table = r.source_table AND q.feed = r.feed AND q.read_batch < r.read_batch) AS prior_max
+  FROM r
+)
+SELECT source_table, feed, count(*) AS rows,
+       count(*) FILTER (WHERE cursor_at < prior_max) AS late_rows,
+       max(epoch_us(prior_max) - epoch_us(cursor_at)) FILTER (WHERE cursor_at < prior_max) / 3600000000.0
+         AS max_lateness_hours
+FROM p GROUP BY source_table, feed
+"""
+
+DISTINCT_LANDED_SQL = "SELECT DISTINCT * FROM change_records"
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in LANDED_TABLES)
+
+OPEN_ORDER_TOTALS_SQL = f"""
+WITH orders_now AS ({L.CURRENT_ORDERS_SQL}), users_now AS ({L.CURRENT_USERS_SQL})
+SELECT o.user_id, count(*) AS orders,
+       coalesce(sum(round(o.amount, 2)::DECIMAL(38, 2)), 0)::DECIMAL(38, 2) AS amount_total,
+       bool_or(u.user_id IS NOT NULL) AS known_user, any_value(u.status) AS status
+FROM orders_now o LEFT JOIN users_now u ON o.user_id = u.user_id
+GROUP BY o.user_id
+"""

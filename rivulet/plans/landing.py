@@ -376,3 +376,48 @@ def ingest_append_events_batch(spark: SparkSession, root: str) -> DataFrame:
     """Append-mode events as a batch job (the streaming form is in streaming.append)."""
     ensure_utc(spark)
     return events_appended(landed(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_VALID_SQL = ("record_key IS NOT NULL AND cursor_at IS NOT NULL AND "
+              "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END")
+
+CURRENT_USERS_SQL = f"""
+WITH v AS (
+  SELECT record_key, cursor_at, payload FROM change_records
+  WHERE source_table = 'users' AND feed = 'changes' AND {_VALID_SQL}
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY record_key ORDER BY cursor_at DESC, payload DESC) AS rn FROM v
+)
+SELECT record_key AS user_id, payload->>'$.email' AS email, payload->>'$.display_name' AS display_name,
+       payload->>'$.status' AS status, cursor_at AS updated_at
+FROM r WHERE rn = 1
+"""
+
+CURRENT_ORDERS_SQL = f"""
+WITH v AS (
+  SELECT record_key, cursor_at, payload, feed = 'deletes' AS is_delete FROM change_records
+  WHERE source_table = 'orders' AND {_VALID_SQL}
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY record_key
+                               ORDER BY cursor_at DESC, is_delete DESC, payload DESC) AS rn FROM v
+)
+SELECT record_key AS order_id, payload->>'$.user_id' AS user_id,
+       TRY_CAST(payload->>'$.amount' AS DOUBLE) AS amount, payload->>'$.status' AS status,
+       cursor_at AS updated_at
+FROM r WHERE rn = 1 AND NOT is_delete
+"""
+
+ACTIVE_USERS_SCAN_SQL = f"""
+SELECT payload->>'$.user_id' AS user_id, payload->>'$.email' AS email,
+       payload->>'$.display_name' AS display_name, payload->>'$.status' AS status,
+       CASE WHEN json_type(payload, '$.updated_at') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN to_timestamp(CAST(payload->>'$.updated_at' AS DOUBLE))
+            ELSE TRY_CAST(payload->>'$.updated_at' AS TIMESTAMPTZ) END AS updated_at,
+       read_batch
+FROM change_records
+WHERE source_table = 'users' AND feed = 'changes'
+  AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+  AND payload->>'$.status' = 'active'
+"""
