@@ -31,11 +31,13 @@ def _order_number(c: Column, dtype: str) -> Column:
 
 
 def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
-                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  rows_per_range: int | None = None) -> DataFrame:
     """Add a range number within each key; heavy keys are split by ``order_col``.
 
-    Rows with equal ``order_col`` always share a range.
+    Rows with equal ``order_col`` always share a range. ``rows_per_range``
+    defaults to the module's ``ROWS_PER_RANGE``.
     """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
     dtype = dict(df.dtypes)[order_col]
     num = _order_number(F.col(order_col), dtype)
     stats = (df.groupBy(*keys)
@@ -59,7 +61,7 @@ def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                    prev: bool = True, following: bool = True,
-                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                   rows_per_range: int | None = None) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of ``order + carry`` of the adjacent rows.
 
     ``(keys, order)`` must identify a row. Rows with a null key are not
@@ -85,7 +87,7 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: list[str], marker: str,
-                  carry: list[str], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                  carry: list[str], rows_per_range: int | None = None) -> DataFrame:
     """Add ``_last``: struct of ``order + carry`` of the latest marked row at or before each row.
 
     Rows where ``marker`` is true are the ones carried (for an as-of join:
