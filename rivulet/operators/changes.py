@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.sequence import with_neighbors
+from rivulet.operators.sequence import RANGE, with_neighbors
 
 IS_DELETE = "is_delete"
 
@@ -76,11 +76,11 @@ def history_from_events(events: DataFrame, keys: list[str], sequence: str, value
                    F.struct(*_cols(values)).alias("_vals"), *_cols(tiebreak))
     # only the last event at one sequence value counts
     ev = latest_per_key(ev, keys + ["_seq"], ["_del"] + tiebreak).select(*keys, "_seq", "_del", "_vals")
-    ev = with_neighbors(ev, keys, ["_seq"], ["_del", "_vals"], following=False)
+    ev = with_neighbors(ev, keys, ["_seq"], ["_del", "_vals"], following=False, keep_ranges=True)
     p = F.col("_prev")
     opens = ~F.col("_del") & (p.isNull() | p["_del"] | ~F.col("_vals").eqNullSafe(p["_vals"]))
     closes = F.col("_del") & p.isNotNull() & ~p["_del"]
-    marks = ev.where(opens | closes).select(*keys, "_seq", "_del", "_vals")
+    marks = ev.where(opens | closes).select(*keys, "_seq", "_del", "_vals", RANGE)
     marks = with_neighbors(marks, keys, ["_seq"], [], prev=False)
     versions = marks.where(~F.col("_del"))
     return versions.select(*_cols(keys), "_vals.*", F.col("_seq").alias("valid_from"),

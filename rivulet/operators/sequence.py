@@ -20,6 +20,7 @@ ROWS_PER_RANGE = 200_000
 MAX_HEAVY_KEYS = 100_000
 
 _B = "_seq_range"
+RANGE = _B
 
 
 def _order_number(c: Column, dtype: str) -> Column:
@@ -61,13 +62,16 @@ def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                    prev: bool = True, following: bool = True,
-                   rows_per_range: int | None = None) -> DataFrame:
+                   rows_per_range: int | None = None, keep_ranges: bool = False) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of ``order + carry`` of the adjacent rows.
 
     ``(keys, order)`` must identify a row. Rows with a null key are not
-    supported (quarantine them first). The first order column decides ranges.
+    supported (quarantine them first). The first order column decides ranges;
+    a frame that already carries ranges from :func:`assign_ranges` (for
+    example a subset of an earlier ranged frame) keeps them, which saves the
+    heavy-key pass.
     """
-    d = assign_ranges(df, keys, order[0], rows_per_range)
+    d = df if RANGE in df.columns else assign_ranges(df, keys, order[0], rows_per_range)
     fields = list(dict.fromkeys(order + carry))
     payload = F.struct(*[F.col(c) for c in fields])
     ordkey = F.struct(*[F.col(c) for c in order])
@@ -83,7 +87,7 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list
         j = j.withColumn("_prev", F.coalesce(F.lag(payload).over(w_in), F.col("_edge_prev")))
     if following:
         j = j.withColumn("_next", F.coalesce(F.lead(payload).over(w_in), F.col("_edge_next")))
-    return j.drop(_B, "_edge_prev", "_edge_next")
+    return j.drop("_edge_prev", "_edge_next") if keep_ranges else j.drop(_B, "_edge_prev", "_edge_next")
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: list[str], marker: str,
