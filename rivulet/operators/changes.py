@@ -187,3 +187,27 @@ def restate_recent(target: DataFrame, fresh: DataFrame, keys: list[str], date_co
     in_window = F.col(date_col).between(first_day, last_day)
     kept = target.where(~in_window).join(fresh.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(fresh)
+
+
+def history_to_changes(log: DataFrame, history_id: str, added: str, deleted: str,
+                       grain: str = "message") -> DataFrame:
+    """Added and deleted ids from a nested history log.
+
+    Each log row holds arrays of ``{message: {id, threadId}}`` entries that
+    were added or deleted at ``history_id`` (a numeric sequence sent as text).
+    At ``message`` grain the output is every distinct added id and the first
+    deletion of each deleted id; at ``thread`` grain ids are thread ids, and
+    deleting any message of a thread tombstones the thread. Output:
+    ``change`` ('added' or 'deleted'), ``id``, ``history_id`` (bigint).
+    """
+    seq = F.col(history_id).cast("decimal(38,0)").cast("bigint")
+    pick = "threadId" if grain == "thread" else "id"
+
+    def ids(col: str, change: str) -> DataFrame:
+        return log.select(seq.alias("history_id"), F.explode(col).alias("_e")) \
+            .select(F.lit(change).alias("change"), F.col("_e.message")[pick].alias("id"), "history_id") \
+            .where(F.col("id").isNotNull())
+
+    adds = ids(added, "added").groupBy("change", "id").agg(F.min("history_id").alias("history_id"))
+    dels = ids(deleted, "deleted").groupBy("change", "id").agg(F.min("history_id").alias("history_id"))
+    return adds.unionByName(dels)

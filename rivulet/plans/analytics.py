@@ -17,6 +17,7 @@ from rivulet.functions import coerce as C
 from rivulet.functions.json import get_text, json_kind, parse_object
 from rivulet.operators import changes as CH
 from rivulet.session import ensure_utc, new_target, read_table
+from rivulet.sources import files as FS
 
 # Standard event properties and their output columns (all text but revenue).
 STANDARD_PROPERTIES = {"distinct_id": "distinct_id", "$browser": "browser", "$os": "os", "$city": "city",
@@ -245,3 +246,9 @@ def preset_reports(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sheet_grids(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed CSV export read as a sheet grid: header names sanitised, short rows padded."""
+    lines = export_lines(spark, root).where(F.col("file_name").endswith(".csv"))
+    return FS.grid_to_table(FS.split_csv_lines(lines, "line"), "file_name", "line_no", "cells")
