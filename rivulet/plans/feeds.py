@@ -304,3 +304,10 @@ SELECT o.user_id, count(*) AS orders,
 FROM orders_now o LEFT JOIN users_now u ON o.user_id = u.user_id
 GROUP BY o.user_id
 """
+
+EVENT_USER_DETAILS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id, created_at, payload) * FROM ({L.APPENDED_EVENTS_SQL})),
+u AS ({L.CURRENT_USERS_SQL})
+SELECT e.event_id, e.event_type, e.user_id, e.created_at, u.display_name, u.status
+FROM e LEFT JOIN u ON e.user_id = u.user_id
+"""

@@ -421,3 +421,79 @@ WHERE source_table = 'users' AND feed = 'changes'
   AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
   AND payload->>'$.status' = 'active'
 """
+
+_COUNT_SQL = "CAST(trunc(TRY_CAST(payload->>'$.value.count' AS DOUBLE)) AS BIGINT)"
+
+TYPED_METRICS_SQL = f"""
+SELECT record_key AS metric_id, payload->>'$.name' AS name, {_COUNT_SQL} AS value_count,
+       payload->>'$.value.label' AS value_label, TRY_CAST(payload->>'$.value.measure' AS DOUBLE) AS value_measure,
+       payload->>'$.host' AS host, cursor_at AS updated_at, payload
+FROM change_records WHERE source_table = 'metrics' AND feed = 'changes' AND {_VALID_SQL}
+"""
+
+CURRENT_METRICS_SQL = f"""
+SELECT metric_id, name, value_count, value_label, value_measure, host, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric_id ORDER BY updated_at DESC, payload DESC) AS rn
+  FROM ({TYPED_METRICS_SQL})) WHERE rn = 1
+"""
+
+
+def history_sql(typed_sql: str, key: str, values: list[str]) -> str:
+    """Reference SQL of a type 2 table from typed change rows (``key``, values, ``updated_at``, ``payload``)."""
+    changed = " OR ".join(f"{v} IS DISTINCT FROM lag({v}) OVER w" for v in values)
+    cols = ", ".join(values)
+    return f"""
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, updated_at ORDER BY payload DESC) AS rn
+                 FROM ({typed_sql})) WHERE rn = 1
+), l AS (
+  SELECT *, lag(updated_at) OVER w IS NULL OR {changed} AS opens FROM c
+  WINDOW w AS (PARTITION BY {key} ORDER BY updated_at)
+), v AS (SELECT * FROM l WHERE opens)
+SELECT {key}, {cols}, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY {key} ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY {key} ORDER BY updated_at) IS NULL AS is_current
+FROM v
+"""
+
+
+METRICS_HISTORY_SQL = history_sql(TYPED_METRICS_SQL, "metric_id", METRIC_VALUES)
+
+TYPED_USERS_SQL = f"""
+SELECT record_key AS user_id, payload->>'$.email' AS email, payload->>'$.display_name' AS display_name,
+       payload->>'$.status' AS status, cursor_at AS updated_at, payload
+FROM change_records WHERE source_table = 'users' AND feed = 'changes' AND {_VALID_SQL}
+"""
+
+USERS_HISTORY_SQL = history_sql(TYPED_USERS_SQL, "user_id", ["email", "display_name", "status"])
+
+ORDERS_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT record_key AS order_id, cursor_at, feed = 'deletes' AS del, payload,
+         payload->>'$.user_id' AS user_id, TRY_CAST(payload->>'$.amount' AS DOUBLE) AS amount,
+         payload->>'$.status' AS status
+  FROM change_records WHERE source_table = 'orders' AND {_VALID_SQL}
+), c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, cursor_at ORDER BY del DESC, payload DESC) AS rn
+                 FROM e) WHERE rn = 1
+), l AS (
+  SELECT *, lag(cursor_at) OVER w AS p_at, lag(del) OVER w AS p_del, lag(user_id) OVER w AS p_user,
+         lag(amount) OVER w AS p_amount, lag(status) OVER w AS p_status FROM c
+  WINDOW w AS (PARTITION BY order_id ORDER BY cursor_at)
+), m AS (
+  SELECT * FROM l
+  WHERE (NOT del AND (p_at IS NULL OR p_del OR user_id IS DISTINCT FROM p_user OR amount IS DISTINCT FROM p_amount
+                      OR status IS DISTINCT FROM p_status))
+     OR (del AND p_at IS NOT NULL AND NOT p_del)
+), n AS (
+  SELECT *, lead(cursor_at) OVER (PARTITION BY order_id ORDER BY cursor_at) AS next_at FROM m
+)
+SELECT order_id, user_id, amount, status, cursor_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current
+FROM n WHERE NOT del
+"""
+
+APPENDED_EVENTS_SQL = f"""
+SELECT payload->>'$.event_id' AS event_id, payload->>'$.event_type' AS event_type, payload->>'$.user_id' AS user_id,
+       payload->>'$.payload' AS payload, cursor_at AS created_at, read_batch
+FROM change_records WHERE source_table = 'events' AND feed = 'changes' AND {_VALID_SQL}
+"""
