@@ -352,3 +352,116 @@ def patient_birth_dates(spark: SparkSession, root: str) -> DataFrame:
     """``origin, id, raw`` birth date text of the latest version of each patient."""
     res = resources(spark, root, "Patient")
     return res.select(F.lit("patient").alias("origin"), "id", t(["birthDate"]).alias("raw"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+LATEST_RESOURCES_SQL = """
+WITH e AS (
+  SELECT page_id, unnest(from_json(body->'$.entry', '["JSON"]')) AS entry
+  FROM api_pages WHERE source = 'clinical'
+), env AS (
+  SELECT entry->>'$.resource.resourceType' AS resource_type, entry->>'$.resource.id' AS id,
+         TRY_CAST(entry->>'$.resource.meta.lastUpdated' AS TIMESTAMPTZ) AS last_updated, page_id,
+         entry->'$.resource' AS res
+  FROM e
+)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY resource_type, id
+                                            ORDER BY last_updated DESC NULLS LAST, page_id DESC) AS rn
+               FROM env WHERE resource_type IS NOT NULL AND id IS NOT NULL) WHERE rn = 1
+"""
+
+
+def _first(array_path: str, field: str, value: str, take: str) -> str:
+    return (f"list_filter(from_json(res->'{array_path}', '[\"JSON\"]'), lambda x: x->>'$.{field}' = '{value}')[1]"
+            f"->>'$.{take}'")
+
+
+PATIENTS_SQL = f"""
+SELECT id, TRY_CAST(res->>'$.active' AS BOOLEAN) AS active, res->>'$.gender' AS gender,
+       TRY_CAST(res->>'$.birthDate' AS DATE) AS birth_date,
+       TRY_CAST(res->>'$.deceasedDateTime' AS TIMESTAMPTZ) AS deceased_date_time,
+       res->>'$.name[0].family' AS family, res->>'$.name[0].given[0]' AS given,
+       {_first('$.identifier', 'system', NATIONAL_NUMBER_SYSTEM, 'value')} AS national_number,
+       CAST(coalesce(json_array_length(res, '$.identifier'), 0) AS INTEGER) AS identifier_count,
+       {_first('$.telecom', 'system', 'phone', 'value')} AS phone, res->>'$.address[0].city' AS city, last_updated
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Patient'
+"""
+
+OBSERVATIONS_SQL = f"""
+SELECT id, res->>'$.status' AS status, res->>'$.code.coding[0].code' AS code,
+       res->>'$.code.coding[0].display' AS code_display, res->>'$.subject.reference' AS subject_reference,
+       TRY_CAST(res->>'$.effectiveDateTime' AS TIMESTAMPTZ) AS effective_date_time,
+       TRY_CAST(res->>'$.effectivePeriod.start' AS TIMESTAMPTZ) AS effective_period_start,
+       TRY_CAST(res->>'$.effectivePeriod.end' AS TIMESTAMPTZ) AS effective_period_end,
+       TRY_CAST(res->>'$.valueQuantity.value' AS DOUBLE) AS value_quantity, res->>'$.valueQuantity.unit' AS value_unit,
+       res->>'$.valueString' AS value_string,
+       TRY_CAST(res->>'$.referenceRange[0].low.value' AS DOUBLE) AS range_low,
+       TRY_CAST(res->>'$.referenceRange[0].high.value' AS DOUBLE) AS range_high,
+       CAST(coalesce(json_array_length(res, '$.component'), 0) AS INTEGER) AS component_count
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Observation'
+"""
+
+CONDITIONS_SQL = f"""
+SELECT id, res->>'$.clinicalStatus.coding[0].code' AS clinical_status, res->>'$.code.coding[0].code' AS code,
+       res->>'$.code.text' AS code_text, res->>'$.subject.reference' AS subject_reference,
+       TRY_CAST(res->>'$.onsetDateTime' AS TIMESTAMPTZ) AS onset_date_time,
+       TRY_CAST(res->>'$.onsetAge.value' AS DOUBLE) AS onset_age_value, res->>'$.onsetAge.unit' AS onset_age_unit,
+       TRY_CAST(res->>'$.abatementDateTime' AS TIMESTAMPTZ) AS abatement_date_time
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Condition'
+"""
+
+ENCOUNTERS_SQL = f"""
+SELECT id, res->>'$.status' AS status, res->>'$.class.code' AS class_code,
+       res->>'$.subject.reference' AS subject_reference,
+       TRY_CAST(res->>'$.period.start' AS TIMESTAMPTZ) AS period_start,
+       TRY_CAST(res->>'$.period.end' AS TIMESTAMPTZ) AS period_end,
+       coalesce(list_transform(from_json(res->'$.participant', '["JSON"]'), lambda p: p->>'$.individual.reference'),
+                []::VARCHAR[]) AS participants,
+       (epoch_us(TRY_CAST(res->>'$.period.end' AS TIMESTAMPTZ))
+        - epoch_us(TRY_CAST(res->>'$.period.start' AS TIMESTAMPTZ))) / 3600000000.0 AS length_hours
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Encounter'
+"""
+
+MEDICATION_REQUESTS_SQL = f"""
+SELECT id, res->>'$.status' AS status, res->>'$.intent' AS intent, res->>'$.subject.reference' AS subject_reference,
+       TRY_CAST(res->>'$.authoredOn' AS TIMESTAMPTZ) AS authored_on,
+       res->>'$.medicationCodeableConcept.coding[0].code' AS medication_code,
+       res->>'$.medicationCodeableConcept.coding[0].display' AS medication_display,
+       res->>'$.medicationReference.reference' AS medication_reference,
+       res->>'$.dosageInstruction[0].text' AS dosage_text,
+       res->>'$.dosageInstruction[0].timing.code.text' AS timing_code,
+       TRY_CAST(res->>'$.dosageInstruction[0].doseAndRate[0].doseQuantity.value' AS DOUBLE) AS dose_value,
+       res->>'$.dosageInstruction[0].doseAndRate[0].doseQuantity.unit' AS dose_unit
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'MedicationRequest'
+"""
+
+IMMUNIZATIONS_SQL = f"""
+SELECT id, res->>'$.status' AS status, res->>'$.vaccineCode.coding[0].code' AS vaccine_code,
+       res->>'$.vaccineCode.text' AS vaccine_text, res->>'$.patient.reference' AS patient_reference,
+       TRY_CAST(res->>'$.occurrenceDateTime' AS TIMESTAMPTZ) AS occurrence_date_time,
+       res->>'$.occurrenceString' AS occurrence_string
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Immunization'
+"""
+
+BLOOD_PRESSURE_SQL = f"""
+SELECT id, res->>'$.subject.reference' AS subject_reference,
+       coalesce(TRY_CAST(res->>'$.effectiveDateTime' AS TIMESTAMPTZ),
+                TRY_CAST(res->>'$.effectivePeriod.start' AS TIMESTAMPTZ)) AS effective,
+       TRY_CAST(res->>'$.component[0].valueQuantity.value' AS DOUBLE) AS systolic,
+       TRY_CAST(res->>'$.component[1].valueQuantity.value' AS DOUBLE) AS diastolic,
+       res->>'$.component[0].valueQuantity.unit' AS unit
+FROM ({LATEST_RESOURCES_SQL}) WHERE resource_type = 'Observation' AND res->>'$.code.coding[0].code' = 'VS-BP'
+"""
+
+STALE_PAGES_SQL = """
+WITH e AS (
+  SELECT page_id, endpoint, request_since, unnest(from_json(body->'$.entry', '["JSON"]')) AS entry
+  FROM api_pages WHERE source = 'clinical' AND request_since IS NOT NULL
+)
+SELECT page_id, endpoint, any_value(request_since) AS request_since,
+       max(TRY_CAST(entry->>'$.resource.meta.lastUpdated' AS TIMESTAMPTZ)) AS newest,
+       count(entry->>'$.resource.meta.lastUpdated') AS dated
+FROM e GROUP BY page_id, endpoint
+HAVING count(entry->>'$.resource.meta.lastUpdated') > 0 AND max(TRY_CAST(entry->>'$.resource.meta.lastUpdated' AS TIMESTAMPTZ)) <= any_value(request_since)
+"""
