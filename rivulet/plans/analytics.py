@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import coerce as C
 from rivulet.functions.json import get_text, json_kind, parse_object
 from rivulet.operators import changes as CH
+from rivulet.operators import rows as R
 from rivulet.session import ensure_utc, new_target, read_table
 from rivulet.sources import files as FS
 
@@ -128,14 +129,14 @@ def install_reports_sync(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_union(spark: SparkSession, root: str) -> DataFrame:
     """Events and installs in one activity table tagged by origin."""
-    e = events(spark, root).select(F.lit("events").alias("origin"), F.col("distinct_id").alias("subject"),
+    e = events(spark, root).select(F.col("distinct_id").alias("subject"),
                                    F.col("event_time").alias("at"), F.col("event").alias("name"), "country",
                                    "revenue")
-    i = installs(spark, root).select(F.lit("installs").alias("origin"), F.col("device_id").alias("subject"),
+    i = installs(spark, root).select(F.col("device_id").alias("subject"),
                                      F.col("install_time").alias("at"), F.col("event_name").alias("name"),
                                      F.col("country_code").alias("country"), "media_source")
-    return e.unionByName(i, allowMissingColumns=True).select("origin", "subject", "at", "name", "country",
-                                                             "revenue", "media_source")
+    return R.union_sources({"events": e, "installs": i}).select("origin", "subject", "at", "name", "country",
+                                                                "revenue", "media_source")
 
 
 def _day(c: str) -> Column:

@@ -7,11 +7,12 @@ with ``deleted_at`` set or a ``removed`` marker, which becomes a tombstone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import coerce as C
 from rivulet.operators import changes as CH
+from rivulet.operators import rows as R
 from rivulet.session import ensure_utc, new_target, read_table
 
 MESSAGE_COLS = ["team_id", "channel_id", "message_id", "reply_to_id", "created_at", "last_modified_at",
@@ -65,10 +66,9 @@ def most_recent_messages(spark: SparkSession, root: str, k: int = 5) -> DataFram
     ``row_number() <= k`` lets Spark keep only the top rows of each channel
     before the shuffle, so a busy channel does not move all its rows.
     """
-    cur = current_messages(spark, root)
-    w = Window.partitionBy("channel_id").orderBy(F.desc("created_at"), F.desc("message_id"))
-    ranked = cur.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("channel_id", F.col("rank").cast("int"), "message_id", "created_at", "from_user")
+    ranked = R.most_recent(current_messages(spark, root), [F.desc("created_at"), F.desc("message_id")], k,
+                           partition_by=["channel_id"])
+    return ranked.select("channel_id", "rank", "message_id", "created_at", "from_user")
 
 
 # ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests

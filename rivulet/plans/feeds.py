@@ -13,6 +13,7 @@ from rivulet.functions.json import get_json, get_text, get_variant, json_kind, p
 from rivulet.operators import changes as CH
 from rivulet.operators import incremental as INC
 from rivulet.operators import quality as Q
+from rivulet.operators import rows as R
 from rivulet.plans import landing as L
 from rivulet.session import ensure_utc, read_table
 
@@ -112,7 +113,7 @@ def late_rows_by_table(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct landed row once (all seven columns, nulls equal)."""
-    return L.landed(spark, root).select(*LANDED_COLS).distinct()
+    return R.drop_identical_rows(L.landed(spark, root).select(*LANDED_COLS))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
