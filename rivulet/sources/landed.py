@@ -2,7 +2,8 @@
 
 ``spark.read.format("landed")`` reads a landed Parquet table in parallel
 tasks. Partitions are either contiguous ranges of ``read_batch`` (the default,
-sized by row counts read from the file footers) or fixed time slices
+sized by the row counts and value ranges in the Parquet footers, so planning
+reads no rows) or fixed time slices
 ``(start + k*width, start + (k+1)*width]`` of a timestamp column, one task per
 slice, the last clipped at ``end``. Equality filters on the landed columns are
 accepted by ``pushFilters`` and applied while reading, so the scan never
@@ -34,6 +35,53 @@ def _parse_time(text: str) -> dt.datetime:
     return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
 
 
+def _row_group_stats(path: str, column: str):
+    """``([(min, max, rows)], null_rows)`` of ``column`` per row group, from Parquet footers only.
+
+    Returns None when a row group has no statistics for the column (the scan
+    then runs as one task over everything).
+    """
+    import pyarrow.dataset as ds
+
+    groups, nulls = [], 0
+    for fragment in ds.dataset(path, format="parquet").get_fragments():
+        meta = fragment.metadata
+        idx = meta.schema.names.index(column)
+        for g in range(meta.num_row_groups):
+            rg = meta.row_group(g)
+            st = rg.column(idx).statistics
+            if st is None or not st.has_null_count:
+                return None
+            nulls += st.null_count
+            if rg.num_rows > st.null_count:
+                if not st.has_min_max:
+                    return None
+                groups.append((st.min, st.max, rg.num_rows - st.null_count))
+    return groups, nulls
+
+
+def _range_cuts(groups: list[tuple[int, int, int]], tasks: int) -> list[int]:
+    """Upper bounds of about ``tasks`` value ranges holding similar row counts.
+
+    Row groups are taken in order of their greatest value, with their rows
+    spread evenly over their ``[min, max]``, so a large row group is split
+    too. The last bound is the greatest value overall; the ranges
+    (previous bound, bound] cover every row even when row groups overlap.
+    """
+    ordered = sorted(groups, key=lambda g: g[1])
+    total = sum(g[2] for g in ordered)
+    cuts, seen, k = [], 0, 1
+    for lo, hi, rows in ordered:
+        while k < tasks and total * k / tasks <= seen + rows:
+            share = (total * k / tasks - seen) / rows
+            cut = min(hi, lo + int(share * (hi - lo + 1)))
+            if not cuts or cut > cuts[-1]:
+                cuts.append(cut)
+            k += 1
+        seen += rows
+    top = ordered[-1][1]
+    return [c for c in cuts if c < top] + [top]
+
 class LandedReader(DataSourceReader):
     def __init__(self, options: dict, schema):
         self.options = options
@@ -61,23 +109,20 @@ class LandedReader(DataSourceReader):
                 parts.append(_Slice(k, lo, hi, column))
                 k, lo = k + 1, hi
             return parts
-        import pyarrow.dataset as ds
-
-        dataset = ds.dataset(o["path"], format="parquet")
-        batches = dataset.to_table(columns=["read_batch"]).column("read_batch")
-        import pyarrow.compute as pc
-
-        lo_b, hi_b = pc.min(batches).as_py(), pc.max(batches).as_py()
-        if lo_b is None:
+        stats = _row_group_stats(o["path"], "read_batch")
+        if stats is None:
             return [_Slice(0, None, None, None)]
+        groups, nulls = stats
+        if not groups:
+            return [_Slice(0, None, None, "read_batch")]
         tasks = max(1, int(o.get("tasks", 8)))
-        step = max(1, (hi_b - lo_b + tasks) // tasks)
-        parts, k, lo = [], 0, lo_b - 1
-        while lo < hi_b:
-            parts.append(_Slice(k, lo, min(lo + step, hi_b), "read_batch"))
-            k, lo = k + 1, lo + step
-        # rows with a null read_batch go to one extra task
-        parts.append(_Slice(k, None, None, "read_batch"))
+        parts, k, lo = [], 0, min(g[0] for g in groups) - 1
+        for hi in _range_cuts(groups, tasks):
+            parts.append(_Slice(k, lo, hi, "read_batch"))
+            k, lo = k + 1, hi
+        if nulls:
+            # rows with a null read_batch go to one extra task
+            parts.append(_Slice(k, None, None, "read_batch"))
         return parts
 
     def read(self, partition: _Slice) -> Iterator:

@@ -1,0 +1,49 @@
+"""The landed source: every row read exactly once, whatever the row groups and nulls (made-up rows)."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from rivulet.sources.landed import _range_cuts, read_landed
+
+
+def _write(folder: str) -> list[tuple]:
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(500):
+        batch = None if i % 97 == 0 else (i * 7) % 130
+        rows.append(("users" if i % 3 else "orders", "changes", f"k{i % 40}", t0 + dt.timedelta(minutes=i),
+                     "{}", batch, t0))
+    cols = list(zip(*rows))
+    schema = pa.schema([("source_table", pa.string()), ("feed", pa.string()), ("record_key", pa.string()),
+                        ("cursor_at", pa.timestamp("us", tz="UTC")), ("payload", pa.string()),
+                        ("read_batch", pa.int64()), ("fetched_at", pa.timestamp("us", tz="UTC"))])
+    table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
+    # two files, several overlapping row groups each
+    pq.write_table(table.slice(0, 260), os.path.join(folder, "a.parquet"), row_group_size=50)
+    pq.write_table(table.slice(260), os.path.join(folder, "b.parquet"), row_group_size=70)
+    return rows
+
+
+def test_every_row_once_with_nulls_and_row_groups(spark):
+    folder = tempfile.mkdtemp(prefix="rivulet-landed-")
+    rows = _write(folder)
+    for tasks in (1, 3, 8, 50):
+        df = read_landed(spark, folder, tasks=tasks)
+        got = sorted((r.record_key, r.cursor_at.replace(tzinfo=None), r.read_batch) for r in df.collect())
+        want = sorted((r[2], r[3].astimezone(dt.timezone.utc).replace(tzinfo=None), r[5]) for r in rows)
+        assert got == want
+    only = read_landed(spark, folder).where("source_table = 'orders'")
+    assert only.count() == sum(1 for r in rows if r[0] == "orders")
+
+
+def test_range_cuts_cover_the_values():
+    assert _range_cuts([(0, 99, 100)], 4) == [25, 50, 75, 99]
+    assert _range_cuts([(5, 5, 10)], 8) == [5]
+    cuts = _range_cuts([(1, 10, 100), (5, 20, 100), (21, 30, 10)], 4)
+    assert cuts[-1] == 30 and cuts == sorted(set(cuts))
