@@ -230,23 +230,29 @@ def preset_reports(spark: SparkSession, root: str) -> DataFrame:
     e = ev.join(first_seen, on="distinct_id", how="left").join(landing, on="session_id", how="left") \
         .withColumn("returning", F.when(_day("event_time") > F.col("cohort_day"), "returning").otherwise("new")) \
         .withColumn("cohort_day", F.col("cohort_day").cast("string"))
-    parts = []
+    # one pass for all presets: each event becomes one row per preset it counts in,
+    # then a single aggregation (partial on the map side) computes every report
+    per_preset = []
     for name, dims in PRESETS.items():
-        d = e
+        keep = F.lit(True)
         if name in ("purchase_journey", "checkout_journey"):
-            d = d.where(F.col("event").isin(PURCHASE_STEPS))
+            keep = F.col("event").isin(PURCHASE_STEPS)
         if name == "ecommerce":
-            d = d.where(F.col("revenue").isNotNull())
-        cols = {"date": _day("event_time"),
-                "dimension_1": F.coalesce(F.col(dims[0]).cast("string"), F.lit(NOT_SET)),
-                "dimension_2": F.coalesce(F.col(dims[1]).cast("string"), F.lit(NOT_SET)) if len(dims) > 1
-                else F.lit(None).cast("string")}
-        rep = dimension_report(d, cols, dt.date(1970, 1, 1), dt.date(9999, 12, 31))
-        parts.append(rep.select(F.lit(name).alias("preset"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            keep = F.col("revenue").isNotNull()
+        dim1 = F.coalesce(F.col(dims[0]).cast("string"), F.lit(NOT_SET))
+        dim2 = F.coalesce(F.col(dims[1]).cast("string"), F.lit(NOT_SET)) if len(dims) > 1 \
+            else F.lit(None).cast("string")
+        per_preset.append(F.when(F.coalesce(keep, F.lit(False)),
+                                 F.struct(F.lit(name).alias("preset"), dim1.alias("dimension_1"),
+                                          dim2.alias("dimension_2"))))
+    rows = e.select(_day("event_time").alias("date"), "distinct_id", "session_id", "revenue",
+                    F.explode(F.filter(F.array(*per_preset), lambda x: x.isNotNull())).alias("_p"))
+    agg = rows.groupBy("_p.preset", "date", "_p.dimension_1", "_p.dimension_2").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("distinct_id").alias("users"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    return agg.where(F.col("date").isNotNull()).select(
+        "preset", "date", "dimension_1", "dimension_2", "events", "users", "sessions", "revenue")
 
 
 def sheet_grids(spark: SparkSession, root: str) -> DataFrame:
