@@ -127,6 +127,50 @@ def snapshot_apply(previous: DataFrame, current: DataFrame, keys: list[str],
     return out
 
 
+
+def snapshot_changes(snapshots: DataFrame, keys: list[str], version: str, values: list[str],
+                     max_versions: int = 1_000_000) -> DataFrame:
+    """Every successive pair of snapshots compared, as :func:`snapshot_apply` does for one pair.
+
+    ``snapshots`` holds one row per key and snapshot (deduplicate first).
+    Output: ``previous_version``, ``version``, keys, values from the later
+    snapshot (null for deletes) and ``change``. Each row meets its key's row of
+    the next snapshot in one join on ``(keys, pair)``, so a key present in
+    many snapshots is spread over many pairs. The snapshot index (one row per
+    snapshot) is counted before it is broadcast.
+    """
+    index = snapshots.select(version).distinct().cache()
+    n = index.count()
+    if n > max_versions:
+        index.unpersist()
+        raise ValueError("too many snapshots to broadcast the snapshot index")
+    index = index.withColumn("_idx", F.row_number().over(Window.orderBy(version)) - 1)
+    idx = F.broadcast(index)
+    rows = snapshots.join(idx, on=version).select(*_cols(keys), "_idx", F.struct(*_cols(values)).alias("_vals"))
+    cur = rows.where(F.col("_idx") >= 1).select(*keys, F.col("_idx").alias("_pair"), F.col("_vals").alias("_cur"))
+    prev = rows.where(F.col("_idx") < n - 1).select(*keys, (F.col("_idx") + 1).alias("_pair"),
+                                                     F.col("_vals").alias("_prev"))
+    j = cur.join(prev, on=keys + ["_pair"], how="full_outer")
+    change = (F.when(F.col("_prev").isNull(), "insert")
+              .when(F.col("_cur").isNull(), "delete")
+              .when(F.col("_cur").eqNullSafe(F.col("_prev")), "unchanged")
+              .otherwise("update"))
+    names = F.broadcast(index.select(F.col("_idx").alias("_pair"), F.col(version)))
+    prev_names = F.broadcast(index.select((F.col("_idx") + 1).alias("_pair"),
+                                          F.col(version).alias("previous_" + version)))
+    out = j.join(names, on="_pair").join(prev_names, on="_pair")
+    return out.select("previous_" + version, version, *_cols(keys),
+                      *[F.col("_cur")[v].alias(v) for v in values], change.alias("change"))
+
+
+def as_of(history: DataFrame, at: Column, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """The version of each key valid at instant ``at`` in a type 2 table (``[valid_from, valid_to)``).
+
+    Keys deleted or not yet created at ``at`` are absent. This is a filter, so
+    over a table partitioned or sorted by ``valid_from`` it prunes files.
+    """
+    return history.where((F.col(valid_from) <= at) & (F.col(valid_to).isNull() | (F.col(valid_to) > at)))
+
 def snapshot_history(snapshots: DataFrame, keys: list[str], version: str, taken_at: str,
                      values: list[str], max_versions: int = 1_000_000) -> DataFrame:
     """Type 2 from successive full snapshots; absence from a snapshot closes a version.

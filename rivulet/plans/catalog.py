@@ -49,6 +49,15 @@ def ingest_snapshot_catalog_history(spark: SparkSession, root: str) -> DataFrame
     return spark.read.parquet(target)
 
 
+def snapshot_changes_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Insert, update, delete and unchanged counts for every pair of successive snapshots."""
+    changes = CH.snapshot_changes(snapshots(spark, root).drop("taken_at"), ["product_id"], "snapshot_no", VALUES)
+    counts = changes.groupBy("previous_snapshot_no", "snapshot_no").agg(
+        *[F.count_if(F.col("change") == c).cast("bigint").alias(c + "s") for c in ("insert", "update", "delete")],
+        F.count_if(F.col("change") == "unchanged").cast("bigint").alias("unchanged"))
+    return counts.select("previous_snapshot_no", "snapshot_no", "inserts", "updates", "deletes", "unchanged")
+
+
 def catalog_fill_missing(spark: SparkSession, root: str) -> DataFrame:
     """Newest snapshot with null prices and categories filled from earlier snapshots."""
     snaps = snapshots(spark, root)
@@ -88,6 +97,27 @@ SELECT coalesce(c.product_id, p.product_id) AS product_id, c.name, c.price, c.ca
 FROM cur c FULL OUTER JOIN prev p ON c.product_id = p.product_id
 """
 
+CHANGES_BY_TYPE_SQL = f"""
+WITH s AS ({_DEDUPED_SNAPSHOTS_SQL}),
+v AS (SELECT snapshot_no, lag(snapshot_no) OVER (ORDER BY snapshot_no) AS previous_no
+      FROM (SELECT DISTINCT snapshot_no FROM s)),
+pairs AS (SELECT * FROM v WHERE previous_no IS NOT NULL),
+cur AS (SELECT s.*, pairs.snapshot_no AS pair_no FROM s JOIN pairs ON s.snapshot_no = pairs.snapshot_no),
+prv AS (SELECT s.*, pairs.snapshot_no AS pair_no FROM s JOIN pairs ON s.snapshot_no = pairs.previous_no),
+c AS (
+  SELECT coalesce(c.pair_no, p.pair_no) AS pair_no,
+         CASE WHEN p.product_id IS NULL THEN 'insert' WHEN c.product_id IS NULL THEN 'delete'
+              WHEN c.name IS NOT DISTINCT FROM p.name AND c.price IS NOT DISTINCT FROM p.price
+                   AND c.category IS NOT DISTINCT FROM p.category THEN 'unchanged'
+              ELSE 'update' END AS change
+  FROM cur c FULL OUTER JOIN prv p ON c.product_id = p.product_id AND c.pair_no = p.pair_no
+)
+SELECT pairs.previous_no AS previous_snapshot_no, pairs.snapshot_no,
+       count(*) FILTER (WHERE change = 'insert') AS inserts, count(*) FILTER (WHERE change = 'update') AS updates,
+       count(*) FILTER (WHERE change = 'delete') AS deletes, count(*) FILTER (WHERE change = 'unchanged') AS unchanged
+FROM c JOIN pairs ON c.pair_no = pairs.snapshot_no GROUP BY pairs.previous_no, pairs.snapshot_no
+"""
+
 FILLED_CATALOG_SQL = f"""
 WITH s AS ({_DEDUPED_SNAPSHOTS_SQL}),
 base AS (SELECT * FROM s WHERE snapshot_no = (SELECT max(snapshot_no) FROM s))

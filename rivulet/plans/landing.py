@@ -12,6 +12,7 @@ quarantined (written aside with their table), never silently dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, field
 
@@ -219,6 +220,13 @@ def users_history(records: DataFrame) -> DataFrame:
                           ["email", "display_name", "status"], ["payload"])
 
 
+def users_as_of(records: DataFrame, at: dt.datetime) -> DataFrame:
+    """Type 2 users as they stood at instant ``at``: the version valid then, per user."""
+    hist = users_history(records)
+    return CH.as_of(hist, F.lit(at).cast("timestamp")).select(
+        "user_id", "email", "display_name", "status", "valid_from", "valid_to")
+
+
 def events_appended(records: DataFrame) -> DataFrame:
     """Append mode: every valid event row typed, repeats kept."""
     valid, _ = split_valid(table_rows(records, "events"))
@@ -355,6 +363,13 @@ def scan_source_table(spark: SparkSession, root: str, table: str = "users",
     return typed.select(*[f.name for f in desc.schema.fields], "read_batch")
 
 
+def history_as_of(spark: SparkSession, root: str,
+                  at: dt.datetime = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Users as of one instant (default mid-February 2024, inside the landed span)."""
+    ensure_utc(spark)
+    return users_as_of(landed(spark, root), at)
+
+
 def conform_metrics_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Type each metric payload against its nested schema, with a per-row error.
 
@@ -467,6 +482,12 @@ FROM change_records WHERE source_table = 'users' AND feed = 'changes' AND {_VALI
 
 USERS_HISTORY_SQL = history_sql(TYPED_USERS_SQL, "user_id", ["email", "display_name", "status"])
 
+USERS_AS_OF_SQL = f"""
+SELECT user_id, email, display_name, status, valid_from, valid_to FROM ({USERS_HISTORY_SQL})
+WHERE valid_from <= TIMESTAMPTZ '2024-02-15 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2024-02-15 00:00:00+00')
+"""
+
 ORDERS_HISTORY_SQL = f"""
 WITH e AS (
   SELECT record_key AS order_id, cursor_at, feed = 'deletes' AS del, payload,

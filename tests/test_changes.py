@@ -135,3 +135,40 @@ def test_restate_recent_replaces_window(spark):
     out = CH.restate_recent(target, fresh, ["d", "c"], "d", F.lit(day + dt.timedelta(1)),
                             F.lit(day + dt.timedelta(3)))
     assert sorted(out.collect()) == sorted([(day, "x", 1), (day + dt.timedelta(1), "x", 5)])
+
+
+def test_snapshot_changes_every_pair_by_brute_force(spark):
+    from rivulet.operators.changes import snapshot_changes
+
+    # made-up listings: products vanish and come back, values go null and back
+    snaps = {1: {"a": ("x", 1.0), "b": ("y", None)},
+             3: {"a": ("x", 1.0), "b": ("y", 2.0), "c": (None, None)},
+             4: {"b": ("y", 2.0), "c": (None, None)},
+             9: {"a": ("z", 1.0), "c": (None, 5.0)}}
+    rows = [(v, k, n, p) for v, listing in snaps.items() for k, (n, p) in listing.items()]
+    df = spark.createDataFrame(rows, "no int, pid string, name string, price double")
+    got = sorted(tuple(r) for r in snapshot_changes(df, ["pid"], "no", ["name", "price"]).collect())
+    want = []
+    versions = sorted(snaps)
+    for prev_v, v in zip(versions, versions[1:]):
+        for k in set(snaps[prev_v]) | set(snaps[v]):
+            before, after = snaps[prev_v].get(k), snaps[v].get(k)
+            change = ("insert" if before is None else "delete" if after is None
+                      else "unchanged" if before == after else "update")
+            vals = after if after is not None else (None, None)
+            want.append((prev_v, v, k, *vals, change))
+    assert got == sorted(want)
+
+
+def test_as_of_picks_the_version_valid_at_the_instant(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.changes import as_of
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    hist = spark.createDataFrame([("k", "v1", t[0], t[2]), ("k", "v2", t[2], None), ("j", "w", t[0], t[1]),
+                                  ("m", "late", t[4], None)], "key string, v string, valid_from timestamp, valid_to timestamp")
+    assert sorted(tuple(r)[:2] for r in as_of(hist, F.lit(t[2])).collect()) == [("k", "v2")]
+    assert sorted(tuple(r)[:2] for r in as_of(hist, F.lit(t[0])).collect()) == [("j", "w"), ("k", "v1")]
