@@ -94,8 +94,8 @@ def time_slice_scan(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
-def late_rows_by_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose cursor is behind what earlier reads of the same table delivered."""
+def _lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows with ``late`` (cursor behind earlier reads of the table) and ``hours`` behind."""
     ensure_utc(spark)
     rows = L.landed(spark, root).where(F.col("cursor_at").isNotNull())
     g = ["source_table", "feed"]
@@ -103,12 +103,46 @@ def late_rows_by_table(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy(*g).orderBy("read_batch").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_batch.select(*g, "read_batch", F.max("_bmax").over(w).alias("prior_max"))
     j = rows.join(prior, on=g + ["read_batch"], how="left")
-    late = F.col("cursor_at") < F.col("prior_max")
+    late = F.coalesce(F.col("cursor_at") < F.col("prior_max"), F.lit(False))
     hours = (F.unix_micros("prior_max") - F.unix_micros("cursor_at")) / F.lit(3_600_000_000)
-    return j.groupBy(*g).agg(
+    return j.withColumn("late", late).withColumn("hours", F.when(late, hours))
+
+
+def late_rows_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose cursor is behind what earlier reads of the same table delivered."""
+    return _lateness(spark, root).groupBy("source_table", "feed").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(late, F.lit(False))).cast("bigint").alias("late_rows"),
-        F.max(F.when(late, hours)).cast("double").alias("max_lateness_hours"))
+        F.count_if(F.col("late")).cast("bigint").alias("late_rows"),
+        F.max("hours").cast("double").alias("max_lateness_hours"))
+
+
+# Lookbacks in use by incremental readers, in hours: 5 minutes, 6 hours, 1, 3 and 7 days.
+LOOKBACK_HOURS = [5 / 60, 6.0, 24.0, 72.0, 168.0]
+
+
+def late_rows_lookback_fit(spark: SparkSession, root: str, target_share: float = 0.99) -> DataFrame:
+    """How many late rows each standard lookback would catch, per table and feed.
+
+    A lookback of ``h`` hours catches a late row when the row is at most ``h``
+    hours behind the greatest cursor of earlier reads. Output per table, feed
+    and lookback: ``late_rows``, ``caught_rows``, ``caught_share`` (null with no
+    late rows) and ``enough`` (the smallest lookback reaching ``target_share``,
+    marked once per table). One aggregation counts every lookback.
+    """
+    counts = _lateness(spark, root).groupBy("source_table", "feed").agg(
+        F.count_if(F.col("late")).cast("bigint").alias("late_rows"),
+        *[F.count_if(F.col("late") & (F.col("hours") <= F.lit(h))).cast("bigint").alias(f"_c{i}")
+          for i, h in enumerate(LOOKBACK_HOURS)])
+    per = counts.select("source_table", "feed", "late_rows", F.inline(F.array(*[
+        F.struct(F.lit(h).cast("double").alias("lookback_hours"), F.col(f"_c{i}").alias("caught_rows"))
+        for i, h in enumerate(LOOKBACK_HOURS)])))
+    share = F.when(F.col("late_rows") > 0, F.col("caught_rows") / F.col("late_rows"))
+    per = per.withColumn("caught_share", share)
+    reaches = F.coalesce(F.col("caught_share") >= F.lit(target_share), F.lit(False))
+    w = Window.partitionBy("source_table", "feed")
+    first = F.min(F.when(reaches, F.col("lookback_hours"))).over(w)
+    return per.withColumn("enough", F.coalesce(F.col("lookback_hours") == first, F.lit(False))).select(
+        "source_table", "feed", "lookback_hours", "late_rows", "caught_rows", "caught_share", "enough")
 
 
 def distinct_landed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +326,29 @@ SELECT source_table, feed, count(*) AS rows,
 FROM p GROUP BY source_table, feed
 """
 
+LOOKBACK_FIT_SQL = """
+WITH r AS (SELECT * FROM change_records WHERE cursor_at IS NOT NULL),
+p AS (
+  SELECT r.*, (SELECT max(q.cursor_at) FROM r q
+               WHERE q.source_table = r.source_table AND q.feed = r.feed AND q.read_batch < r.read_batch) AS prior_max
+  FROM r
+),
+l AS (SELECT source_table, feed, cursor_at < prior_max AS late,
+             (epoch_us(prior_max) - epoch_us(cursor_at)) / 3600000000.0 AS hours FROM p),
+h AS (SELECT unnest([5 / 60, 6.0, 24.0, 72.0, 168.0]) AS lookback_hours),
+c AS (
+  SELECT source_table, feed, lookback_hours,
+         count(*) FILTER (WHERE late) AS late_rows,
+         count(*) FILTER (WHERE late AND hours <= lookback_hours) AS caught_rows
+  FROM l CROSS JOIN h GROUP BY source_table, feed, lookback_hours
+),
+s AS (SELECT *, CASE WHEN late_rows > 0 THEN caught_rows / late_rows END AS caught_share FROM c)
+SELECT source_table, feed, lookback_hours, late_rows, caught_rows, caught_share,
+       coalesce(lookback_hours = min(CASE WHEN caught_share >= 0.99 THEN lookback_hours END)
+                                 OVER (PARTITION BY source_table, feed), false) AS enough
+FROM s
+"""
+
 DISTINCT_LANDED_SQL = "SELECT DISTINCT * FROM change_records"
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
