@@ -128,3 +128,32 @@ def test_unnest_pages_envelopes(spark):
     assert got == [("p1", 0, "1"), ("p1", 1, "2")]
     odata = X.unnest_pages(pages, "body", ["d", "results"])
     assert [r.id for r in odata.select(F.try_variant_get("record", "$.id", "string").alias("id")).collect()] == ["3"]
+
+
+def test_enrich_coalesce_fills_only_nulls(spark):
+    from rivulet.operators.relate import enrich_coalesce
+
+    base = spark.createDataFrame([(1, None, "b1"), (2, "keep", None), (3, None, None)], "k int, a string, b string")
+    extra = spark.createDataFrame([(1, "x1", "y1"), (2, "x2", "y2")], "k int, a string, b string")
+    got = sorted(tuple(r) for r in enrich_coalesce(base, extra, ["k"], ["a", "b"]).collect())
+    assert got == [(1, "x1", "b1"), (2, "keep", "y2"), (3, None, None)]
+
+
+def test_inherit_from_parent_fills_null_and_empty(spark):
+    from rivulet.operators.relate import inherit_from_parent
+
+    child = spark.createDataFrame([("i1", "s1", ""), ("i2", "s1", "own"), ("i3", "s9", None), ("i4", None, None)],
+                                  "id string, sid string, date string")
+    parent = spark.createDataFrame([("s1", "p-date")], "sid string, parent_date string")
+    out = inherit_from_parent(child, parent, ["sid"], {"date": "parent_date"})
+    assert sorted((r.id, r.date) for r in out.collect()) == [("i1", "p-date"), ("i2", "own"), ("i3", None),
+                                                              ("i4", None)]
+
+
+def test_explode_children_carries_parent_and_position(spark):
+    from rivulet.operators.reshape import explode_children
+
+    df = spark.createDataFrame([("p1", "c", ["a", "b"]), ("p2", "d", []), ("p3", "e", None)],
+                               "pid string, cursor string, kids array<string>")
+    got = sorted(tuple(r) for r in explode_children(df, F.col("kids"), ["pid", "cursor"]).collect())
+    assert got == [("p1", "c", 0, "a"), ("p1", "c", 1, "b")]
