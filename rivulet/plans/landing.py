@@ -370,6 +370,23 @@ def history_as_of(spark: SparkSession, root: str,
     return users_as_of(landed(spark, root), at)
 
 
+def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records streamed by read number into an append-only Parquet table.
+
+    The ``landed`` stream reader takes every read number after the
+    checkpointed offset; a run drains what is available and stops, and the
+    next run resumes from the checkpoint, so each row is written once.
+    """
+    from rivulet.sources.landed import stream_landed
+    from rivulet.streaming import jobs
+
+    ensure_utc(spark)
+    target, ckpt = new_target(spark, "landed_stream"), new_target(spark, "landed_stream_checkpoint")
+    stream = stream_landed(spark, os.path.join(root, "change_records.parquet"))
+    jobs.append_to_parquet(stream, target, ckpt).awaitTermination()
+    return spark.read.parquet(target)
+
+
 def conform_metrics_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Type each metric payload against its nested schema, with a per-row error.
 
@@ -488,6 +505,8 @@ WHERE valid_from <= TIMESTAMPTZ '2024-02-15 00:00:00+00'
   AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2024-02-15 00:00:00+00')
 """
 
+STREAMED_LANDED_SQL = "SELECT * FROM change_records WHERE read_batch IS NOT NULL"
+
 ORDERS_HISTORY_SQL = f"""
 WITH e AS (
   SELECT record_key AS order_id, cursor_at, feed = 'deletes' AS del, payload,

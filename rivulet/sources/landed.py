@@ -9,6 +9,9 @@ slice, the last clipped at ``end``. Equality filters on the landed columns are
 accepted by ``pushFilters`` and applied while reading, so the scan never
 returns rows the query does not need. Rows are returned as Arrow batches.
 
+``spark.readStream.format("landed")`` streams the same table by read number
+(:class:`LandedStreamReader`), resuming from the checkpointed offset.
+
 Options: ``path`` (file or folder), ``slice_column``, ``slice_start``,
 ``slice_end``, ``slice_width_seconds`` (at least 60), ``tasks`` (range mode).
 """
@@ -19,7 +22,7 @@ import datetime as dt
 from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, InputPartition
 
 _SCHEMA = ("source_table string, feed string, record_key string, cursor_at timestamp, "
            "payload string, read_batch bigint, fetched_at timestamp")
@@ -126,32 +129,73 @@ class LandedReader(DataSourceReader):
         return parts
 
     def read(self, partition: _Slice) -> Iterator:
-        import pyarrow.dataset as ds
-
-        dataset = ds.dataset(self.options["path"], format="parquet")
-        cond = None
-        for name, value in self.equals:
-            c = ds.field(name) == value
-            cond = c if cond is None else cond & c
-        if partition.column is not None:
-            col = ds.field(partition.column)
-            if partition.lo is None:
-                c = col.is_null()
-            else:
-                c = (col > partition.lo) & (col <= partition.hi)
-            cond = c if cond is None else cond & c
-        import pyarrow as pa
-
-        names = [f.name for f in self.schema.fields if f.name != "slice_no"]
-        sliced = "slice_no" in self.schema.names
-        scanner = dataset.scanner(columns=names, filter=cond)
-        for batch in scanner.to_batches():
-            if not batch.num_rows:
-                continue
-            if sliced:
-                no = pa.array([partition.no] * batch.num_rows, pa.int64())
-                batch = pa.RecordBatch.from_arrays(batch.columns + [no], names=names + ["slice_no"])
-            yield batch
+        return _read_slice(self.options["path"], self.schema, self.equals, partition)
+
+
+class LandedStreamReader(DataSourceStreamReader):
+    """Landed records as a stream: the offset is the greatest ``read_batch`` delivered.
+
+    ``latestOffset`` reads only Parquet footers; a micro-batch reads the read
+    numbers in ``(start, end]``, split into at most ``tasks`` ranges, and an
+    equal start and end gives no partitions. Read numbers rise with time, so
+    files landed later carry greater numbers; rows without a read number are
+    not streamed.
+    """
+
+    def __init__(self, options: dict, schema):
+        self.options = options
+        self.schema = schema
+
+    def initialOffset(self) -> dict:
+        return {"read_batch": int(self.options.get("start_after", -1))}
+
+    def latestOffset(self) -> dict:
+        stats = _row_group_stats(self.options["path"], "read_batch")
+        groups = stats[0] if stats else []
+        top = max((g[1] for g in groups), default=int(self.options.get("start_after", -1)))
+        return {"read_batch": int(top)}
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = start["read_batch"], end["read_batch"]
+        if hi <= lo:
+            return []
+        tasks = max(1, int(self.options.get("tasks", 8)))
+        step = max(1, -(-(hi - lo) // tasks))
+        return [_Slice(k, a, min(a + step, hi), "read_batch") for k, a in enumerate(range(lo, hi, step))]
+
+    def read(self, partition: _Slice) -> Iterator:
+        return _read_slice(self.options["path"], self.schema, [], partition)
+
+    def commit(self, end: dict) -> None:
+        """Nothing to release: the landed files are kept by their owner."""
+
+
+def _read_slice(path: str, schema, equals: list[tuple[str, object]], partition: _Slice) -> Iterator:
+    import pyarrow as pa
+    import pyarrow.dataset as ds
+
+    dataset = ds.dataset(path, format="parquet")
+    cond = None
+    for name, value in equals:
+        c = ds.field(name) == value
+        cond = c if cond is None else cond & c
+    if partition.column is not None:
+        col = ds.field(partition.column)
+        if partition.lo is None:
+            c = col.is_null()
+        else:
+            c = (col > partition.lo) & (col <= partition.hi)
+        cond = c if cond is None else cond & c
+    names = [f.name for f in schema.fields if f.name != "slice_no"]
+    sliced = "slice_no" in schema.names
+    scanner = dataset.scanner(columns=names, filter=cond)
+    for batch in scanner.to_batches():
+        if not batch.num_rows:
+            continue
+        if sliced:
+            no = pa.array([partition.no] * batch.num_rows, pa.int64())
+            batch = pa.RecordBatch.from_arrays(batch.columns + [no], names=names + ["slice_no"])
+        yield batch
 
 
 class LandedSource(DataSource):
@@ -169,6 +213,9 @@ class LandedSource(DataSource):
     def reader(self, schema):
         return LandedReader(self.options, schema)
 
+    def streamReader(self, schema):
+        return LandedStreamReader(self.options, schema)
+
 
 def read_landed(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read landed records through the ``landed`` source (registers it once)."""
@@ -182,3 +229,18 @@ def read_landed(spark: SparkSession, path: str, **options) -> DataFrame:
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def stream_landed(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Landed records as a streaming DataFrame through the ``landed`` source.
+
+    Options: ``tasks`` (ranges per micro-batch), ``start_after`` (first offset).
+    """
+    from rivulet.session import ship_code
+
+    ship_code()
+    spark.dataSource.register(LandedSource)
+    reader = spark.readStream.format("landed").option("path", path)
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()

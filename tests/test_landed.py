@@ -47,3 +47,35 @@ def test_range_cuts_cover_the_values():
     assert _range_cuts([(5, 5, 10)], 8) == [5]
     cuts = _range_cuts([(1, 10, 100), (5, 20, 100), (21, 30, 10)], 4)
     assert cuts[-1] == 30 and cuts == sorted(set(cuts))
+
+
+def test_stream_resumes_after_the_checkpointed_read_number(spark):
+    from rivulet.sources.landed import stream_landed
+
+    folder = tempfile.mkdtemp(prefix="rivulet-landed-stream-")
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    src = os.path.join(folder, "in")
+    os.makedirs(src)
+    rows = _write(src)
+
+    def run():
+        q = (stream_landed(spark, src, tasks=3).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.read.parquet(out)
+
+    first = run()
+    assert first.count() == sum(1 for r in rows if r[5] is not None)
+    # a later landing with greater read numbers (made-up rows)
+    t0 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    late = pa.table({"source_table": ["users"] * 3, "feed": ["changes"] * 3, "record_key": ["n1", "n2", "n3"],
+                     "cursor_at": pa.array([t0] * 3, pa.timestamp("us", tz="UTC")), "payload": ["{}"] * 3,
+                     "read_batch": pa.array([200, 200, 201], pa.int64()),
+                     "fetched_at": pa.array([t0] * 3, pa.timestamp("us", tz="UTC"))})
+    pq.write_table(late, os.path.join(src, "c.parquet"))
+    second = run()
+    assert second.count() == first.count() + 3
+    # nothing new: the restart writes nothing
+    assert run().count() == second.count()
+    keys = [r.record_key for r in second.select("record_key").collect()]
+    assert sorted(k for k in keys if k.startswith("n")) == ["n1", "n2", "n3"]
