@@ -225,7 +225,9 @@ def read_landed(spark: SparkSession, path: str, **options) -> DataFrame:
     spark.dataSource.register(LandedSource)
     if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    reader = spark.read.format("landed").option("path", path)
+    # a declared schema saves the source's own schema call (one Python round trip per read)
+    schema = _SCHEMA + (", slice_no bigint" if options.get("slice_column") else "")
+    reader = spark.read.format("landed").schema(schema).option("path", path)
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
@@ -240,7 +242,7 @@ def stream_landed(spark: SparkSession, path: str, **options) -> DataFrame:
 
     ship_code()
     spark.dataSource.register(LandedSource)
-    reader = spark.readStream.format("landed").option("path", path)
+    reader = spark.readStream.format("landed").schema(_SCHEMA).option("path", path)
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
