@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import elements, get_variant, parse_any, parse_object
 
-BOM = "﻿"
+# byte-order mark that some exporters put before the header
+BOM = "\ufeff"
 
 
 def export_column_name(header: str) -> str:
@@ -34,9 +35,9 @@ def read_csv_export(spark: SparkSession, path: str | list[str], schema: str | No
     df = raw.toDF(*[export_column_name(c) for c in raw.columns])
     if schema is None:
         return df
-    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.types import StructType
 
-    st = _parse_datatype_string(schema)
+    st = StructType.fromDDL(schema)
     return df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in df.columns
                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in st.fields])
 
