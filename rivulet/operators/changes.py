@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.sequence import RANGE, with_neighbors
+from rivulet.operators.sequence import RANGE, assign_ranges, with_neighbors
 
 IS_DELETE = "is_delete"
 
@@ -74,8 +74,12 @@ def history_from_events(events: DataFrame, keys: list[str], sequence: str, value
     delete_col = is_delete or "_del"
     ev = ev.select(*_cols(keys), F.col(sequence).alias("_seq"), F.col(delete_col).alias("_del"),
                    F.struct(*_cols(values)).alias("_vals"), *_cols(tiebreak))
+    # Ranges are assigned before the same-sequence reduction: a range depends only on the key and the
+    # sequence value, so every reduced row keeps its range, and the heavy-key count reads the events
+    # without re-running the reduction's shuffle (counting before it only splits keys sooner).
+    ev = assign_ranges(ev, keys, "_seq")
     # only the last event at one sequence value counts
-    ev = latest_per_key(ev, keys + ["_seq"], ["_del"] + tiebreak).select(*keys, "_seq", "_del", "_vals")
+    ev = latest_per_key(ev, keys + ["_seq"], ["_del"] + tiebreak).select(*keys, "_seq", "_del", "_vals", RANGE)
     ev = with_neighbors(ev, keys, ["_seq"], ["_del", "_vals"], following=False, keep_ranges=True)
     p = F.col("_prev")
     opens = ~F.col("_del") & (p.isNull() | p["_del"] | ~F.col("_vals").eqNullSafe(p["_vals"]))
