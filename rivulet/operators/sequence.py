@@ -7,8 +7,9 @@ each range, and the first and last row of each range are stitched to the
 neighbouring ranges through a small per-range summary (one row per range).
 
 Heavy keys are found with a partially aggregated count. The list of heavy
-keys is small by construction (at most ``rows / rows_per_range`` entries), is
-size-checked, and is broadcast; light keys form a single range.
+keys is small by construction (at most ``rows / rows_per_range`` entries); it
+is counted first and broadcast up to ``MAX_HEAVY_KEYS`` entries, beyond which
+it is joined by a shuffle. Light keys form a single range.
 """
 
 from __future__ import annotations
@@ -49,11 +50,15 @@ def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
     if n_heavy == 0:
         heavy.unpersist()
         return df.withColumn(_B, F.lit(0).cast("bigint"))
+    parts = F.ceil(F.col("_n") / F.lit(rows_per_range)).alias("_parts")
     if n_heavy > MAX_HEAVY_KEYS:
+        # too many to broadcast: join the whole list by a shuffle; adaptive execution splits the
+        # partitions of heavy keys on the large side, so the result is the same
         heavy.unpersist()
-        raise ValueError("too many heavy keys for a broadcast; raise rows_per_range")
-    heavy = heavy.withColumn("_parts", F.ceil(F.col("_n") / F.lit(rows_per_range)))
-    joined = df.join(F.broadcast(heavy.select(*keys, "_lo", "_hi", "_parts")), on=keys, how="left")
+        side = stats.select(*keys, "_lo", "_hi", parts)
+    else:
+        side = F.broadcast(heavy.select(*keys, "_lo", "_hi", parts))
+    joined = df.join(side, on=keys, how="left")
     width = (F.col("_hi") - F.col("_lo")) / F.col("_parts")
     rng = F.when(F.col("_lo").isNull() | (width <= 0), F.lit(0)).otherwise(
         F.least(F.floor((num - F.col("_lo")) / width), F.col("_parts") - 1))

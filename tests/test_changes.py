@@ -172,3 +172,16 @@ def test_as_of_picks_the_version_valid_at_the_instant(spark):
                                   ("m", "late", t[4], None)], "key string, v string, valid_from timestamp, valid_to timestamp")
     assert sorted(tuple(r)[:2] for r in as_of(hist, F.lit(t[2])).collect()) == [("k", "v2")]
     assert sorted(tuple(r)[:2] for r in as_of(hist, F.lit(t[0])).collect()) == [("j", "w"), ("k", "v1")]
+
+
+def test_many_heavy_keys_join_by_shuffle(spark, monkeypatch):
+    from rivulet.operators import sequence
+    from rivulet.operators.changes import cdc_history
+
+    # made-up changes: three keys with many versions, more heavy keys than the broadcast limit allows
+    rows = [(k, i, f"v{(i // 3) % 4}") for k in ("a", "b", "c") for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, seq int, v string")
+    expected = sorted(tuple(r) for r in cdc_history(df, ["k"], "seq", ["v"]).collect())
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 4)
+    monkeypatch.setattr(sequence, "MAX_HEAVY_KEYS", 1)
+    assert sorted(tuple(r) for r in cdc_history(df, ["k"], "seq", ["v"]).collect()) == expected
