@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import shared_dir
+
 
 def enrich_coalesce(base: DataFrame, extra: DataFrame, on: list[str], fill: list[str]) -> DataFrame:
     """Left join that fills null ``fill`` columns of ``base`` from ``extra``."""
@@ -33,12 +35,16 @@ def inherit_from_parent(child: DataFrame, parent: DataFrame, on: Column | list[s
 
 
 def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str, name: str,
-                      max_depth: int = 64) -> DataFrame:
+                      checkpoint_every: int = 8) -> DataFrame:
     """Every node reachable from a root with its parent, depth and path.
 
     Roots have a null or empty parent, depth 0 and parent ``''``; the path is
-    ``/`` followed by the names from the root down. One join per level; it
-    stops as soon as a level is empty, so the number of jobs is the depth.
+    ``/`` followed by the names from the root down. One join per level until a
+    level is empty, so the number of jobs is the depth; every
+    ``checkpoint_every`` levels the current level is checkpointed to keep the
+    plan short. Nodes on a cycle have no root above them and are not reached;
+    if repeated ids make a path revisit a node, the walk stops once a path is
+    longer than the number of rows, since every further level would repeat.
     """
     n = nodes.select(F.col(node_id).alias("_id"), F.col(parent_id).alias("_parent"),
                      F.col(name).alias("_name"))
@@ -47,13 +53,19 @@ def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str, name: str,
                      F.concat(F.lit("/"), F.col("_name")).alias("path")))
     out = level
     children = n.where(F.col("_parent").isNotNull() & (F.col("_parent") != ""))
-    for d in range(1, max_depth + 1):
+    longest = n.count()
+    d = 0
+    while d < longest:
+        d += 1
         nxt = children.join(level.select(F.col("_id").alias("_parent"), F.col("path").alias("_pp")),
                             on="_parent", how="inner")
         nxt = nxt.select("_id", "_parent", F.lit(d).alias("depth"),
                          F.concat_ws("/", "_pp", "_name").alias("path"))
         if nxt.isEmpty():
             break
+        if d % checkpoint_every == 0:
+            shared_dir(nxt.sparkSession)
+            nxt = nxt.checkpoint()
         out = out.unionByName(nxt)
         level = nxt
     return out.select(F.col("_id").alias(node_id), F.col("_parent").alias(parent_id), "depth", "path")

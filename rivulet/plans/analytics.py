@@ -29,7 +29,6 @@ KNOWN_KEYS = ["time", "$insert_id", "revenue"] + list(STANDARD_PROPERTIES)
 INSTALL_COLUMNS = ["device_id", "event_time", "install_time", "attributed_touch_type", "attributed_touch_time",
                    "event_name", "media_source", "campaign", "country_code", "platform", "app_version"]
 INSTALL_TIMES = ["event_time", "install_time", "attributed_touch_time"]
-MAX_CSV_COLUMNS = 64
 NOT_SET = "(not set)"
 
 
@@ -97,10 +96,7 @@ def normalize_header(name: Column) -> Column:
 def csv_records(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Data lines of CSV files as ``file_name, line_no, cells map<string,string>`` keyed by header name."""
     csv = lines.where(F.col("file_name").endswith(suffix))
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_COLUMNS))
-    cells = F.from_csv(F.col("line"), schema, {"nullValue": "", "quote": '"', "escape": '"'})
-    arr = F.array(*[cells[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
-    parsed = csv.select("file_name", "line_no", arr.alias("_cells"))
+    parsed = csv.select("file_name", "line_no", FS.csv_cells(F.col("line")).alias("_cells"))
     header = parsed.where(F.col("line_no") == 1).select(
         "file_name", F.transform(F.filter("_cells", lambda x: x.isNotNull()), normalize_header).alias("_names"))
     data = parsed.where(F.col("line_no") > 1).join(header, on="file_name", how="inner")

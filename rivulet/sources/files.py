@@ -109,13 +109,28 @@ def wide_sheet(long: DataFrame, sheet: str, row_index: str) -> DataFrame:
     return long.groupBy(sheet, row_index).pivot("column", names).agg(F.first("value"))
 
 
-def split_csv_lines(lines: DataFrame, line: str, max_columns: int = 64) -> DataFrame:
-    """CSV text lines to an array of cells (quoted cells may hold commas); trailing empty cells dropped."""
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
-    parsed = F.from_csv(F.col(line), schema, {"quote": '"', "escape": '"'})
-    arr = F.array(*[parsed[f"c{i}"] for i in range(max_columns)])
-    count = F.size(F.split(F.regexp_replace(F.col(line), r'"([^"]|"")*"', "q"), ","))
-    return lines.withColumn("cells", F.slice(arr, 1, count))
+def csv_cells(line: Column) -> Column:
+    """One CSV text line as an array of cells, however many it has.
+
+    Commas inside double quotes do not split; a quoted cell loses its quotes
+    and ``""`` inside it becomes ``"``. An empty unquoted cell is null and a
+    quoted empty cell is ``""``. A leading byte-order mark is dropped.
+    """
+    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    # a byte-order mark before the first cell is not part of it
+    cells = F.split(F.regexp_replace(line, "^\ufeff", ""), outside_quotes)
+
+    def cell(c: Column) -> Column:
+        quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+        inner = F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')
+        return F.when(quoted, inner).when(c != "", c)
+
+    return F.when(line.isNotNull(), F.transform(cells, cell))
+
+
+def split_csv_lines(lines: DataFrame, line: str) -> DataFrame:
+    """CSV text lines to an array of cells (quoted cells may hold commas), every cell kept."""
+    return lines.withColumn("cells", csv_cells(F.col(line)))
 
 
 # ----------------------------------------------------------------- report responses

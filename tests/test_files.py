@@ -90,3 +90,20 @@ def test_child_events_override_parent_fields(spark):
     out = RS.extract_child_events(spark.createDataFrame(rows, schema), "events", "Comment",
                                   {"audit": "audit", "at": "at"}, {"comment": "id", "at": "at", "body": "body"})
     assert sorted(tuple(r) for r in out.collect()) == [("a1", "2024-01-01", "c1", "hi"), ("a1", "2024-01-02", "c2", "yo")]
+
+
+def test_csv_cells_many_columns_quotes_and_byte_order_mark(spark):
+    # made-up export lines: two files with a byte-order mark, quoted commas, more than 64 cells
+    wide = ",".join(f"h{i}" for i in range(100))
+    lines = [("f1", 1, "\ufeffA B,C"), ("f1", 2, '"x,y",'), ("f2", 1, "\ufeffA B,C"), ("f2", 2, '1,"say ""hi"""'),
+             ("f3", 1, wide), ("f3", 2, ",".join(str(i) for i in range(100)))]
+    df = spark.createDataFrame(lines, "sheet string, row bigint, line string")
+    cells = {(r.sheet, r.row): r.cells for r in FS.split_csv_lines(df, "line").collect()}
+    assert cells[("f1", 1)] == ["A B", "C"] and cells[("f2", 1)] == ["A B", "C"]
+    assert cells[("f1", 2)] == ["x,y", None]
+    assert cells[("f2", 2)] == ["1", 'say "hi"']
+    assert len(cells[("f3", 2)]) == 100 and cells[("f3", 2)][99] == "99"
+    grid = FS.grid_to_table(FS.split_csv_lines(df, "line"), "sheet", "row", "cells")
+    names = {(r.sheet, r.column) for r in grid.select("sheet", "column").distinct().collect()}
+    assert {c for s, c in names if s in ("f1", "f2")} == {"A_B", "C"}
+    assert len({c for s, c in names if s == "f3"}) == 100

@@ -157,3 +157,19 @@ def test_explode_children_carries_parent_and_position(spark):
                                "pid string, cursor string, kids array<string>")
     got = sorted(tuple(r) for r in explode_children(df, F.col("kids"), ["pid", "cursor"]).collect())
     assert got == [("p1", "c", 0, "a"), ("p1", "c", 1, "b")]
+
+
+def test_flatten_hierarchy_deep_chain_and_repeated_ids(spark):
+    from rivulet.operators.relate import flatten_hierarchy
+
+    # made-up chain deeper than the checkpoint interval, plus a repeated id that would loop
+    chain = [("n0", None, "n0")] + [(f"n{i}", f"n{i - 1}", f"n{i}") for i in range(1, 20)]
+    df = spark.createDataFrame(chain, "id string, parent string, name string")
+    got = {r.id: (r.depth, r.path) for r in flatten_hierarchy(df, "id", "parent", "name", checkpoint_every=4).collect()}
+    assert got["n19"] == (19, "/" + "/".join(f"n{i}" for i in range(20)))
+    assert len(got) == 20
+    looped = spark.createDataFrame([("r", "", "r"), ("a", "r", "a"), ("b", "a", "b"), ("a", "b", "a2")],
+                                   "id string, parent string, name string")
+    rows = flatten_hierarchy(looped, "id", "parent", "name").collect()
+    assert max(r.depth for r in rows) <= 4
+    assert {(r.id, r.depth) for r in rows if r.depth <= 2} == {("r", 0), ("a", 1), ("b", 2)}
