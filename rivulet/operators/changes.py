@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from rivulet.operators.sequence import RANGE, assign_ranges, with_neighbors
 
@@ -29,11 +30,30 @@ def _cols(names: list[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _orderable(t: DataType) -> bool:
+    if isinstance(t, (MapType, VariantType)):
+        return False
+    if isinstance(t, StructType):
+        return all(_orderable(f.dataType) for f in t.fields)
+    if isinstance(t, ArrayType):
+        return _orderable(t.elementType)
+    return True
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the row whose ``order`` columns are greatest."""
-    body = F.struct(*_cols(df.columns))
-    winner = F.max_by(body, F.struct(*_cols(order)))
-    return df.groupBy(*keys).agg(winner.alias("_w")).select("_w.*")
+    """One row per key: the row whose ``order`` columns are greatest.
+
+    When every column can be ordered, the row is packed once as
+    ``struct(order..., rest...)`` and reduced with ``max``, so a wide ordering
+    column (a payload used as tie-breaker) is held once per aggregation buffer
+    rather than twice as with ``max_by(row, order)``.
+    """
+    rest = [c for c in df.columns if c not in order]
+    if all(_orderable(f.dataType) for f in df.schema.fields):
+        packed = F.max(F.struct(*_cols(order), *_cols(rest)))
+    else:
+        packed = F.max_by(F.struct(*_cols(df.columns)), F.struct(*_cols(order)))
+    return df.groupBy(*keys).agg(packed.alias("_w")).select(*[F.col("_w")[c].alias(c) for c in df.columns])
 
 
 def cdc_latest(changes: DataFrame, keys: list[str], sequence_by: list[str],
