@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.session import new_target, read_table, shared_dir
+from rivulet.session import new_target, read_table, shared_dir, ship_code
 
 #: Bytes of one Arrow batch sent to a Python task, so that long texts do not add up in its memory.
 BATCH_BYTES = 16 << 20
@@ -20,7 +20,8 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by bytes as well as by rows."""
+    """Prepare a session for Arrow functions: batches limited by bytes as well as by rows, code sent along."""
+    ship_code()
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
