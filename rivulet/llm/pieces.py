@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +68,10 @@ class Encoder:
         self.suffix = proto.trainer_spec.treat_whitespace_as_suffix
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in proto.pieces], np.int64)
+        marks = np.array([p.piece.count(SPACE) for p in proto.pieces])
+        self.source_lengths = (self.lengths - (len(SPACE.encode()) - 1) * marks).astype(np.int32)
+        self.one_to_one = (not self.map.units and not self.suffix and self.spec.escape_whitespaces
+                           and self.spec.add_dummy_prefix and not self.spec.remove_extra_whitespaces)
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN), -1)
         self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
         # the same pieces behind a normaliser that changes nothing
@@ -132,24 +135,26 @@ class Encoder:
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Ids, and offsets with one more entry: piece i stands for the bytes offsets[i] to offsets[i + 1]."""
+        if self.one_to_one and SPACE.encode() not in text:
+            normal = (SPACE + text.decode().replace(" ", SPACE)) if text else ""
+            ids = self.segmenter.encode_as_numpy(normal)
+            if not (ids == self.unknown).any():
+                # only spaces change their length here, so each piece's source length is known beforehand
+                edges = np.zeros(len(ids) + 1, np.int32)
+                np.cumsum(self.source_lengths[ids], out=edges[1:])
+                return ids, np.maximum(edges - 1, 0)  # the added first space has no source
         normal, source = self.normalise(text)
         ids = self.segmenter.encode_as_numpy(normal.decode())
-        if self.unknown in ids:
+        lengths = self.lengths[ids]
+        if (ids == self.unknown).any():
             pieces = self.segmenter.encode(normal.decode(), out_type=str)
-            lengths = np.array([len(p.encode()) if i == self.unknown else self.lengths[i] for i, p in zip(ids, pieces)])
-        else:
-            lengths = self.lengths[ids]
+            lengths = np.where(ids == self.unknown, [len(p.encode()) for p in pieces], lengths)
         edges = np.zeros(len(ids) + 1, np.int64)
         np.cumsum(lengths, out=edges[1:])
         return ids, source[edges].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.whole.decode(ids.tolist())
-
-
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> Encoder:
-    return Encoder(model)
+        return self.whole.decode(ids)
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -167,7 +172,7 @@ def encode_texts(df: DataFrame, key: str, text: str, model: bytes) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = Encoder(model)
         for batch in batches:
             first, held, size = 0, [], 0
             texts = utf8(batch.column(1))

@@ -15,7 +15,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,6 +195,20 @@ def near_duplicates(df: DataFrame, key: str, text: str, words: int = SHINGLE_WOR
     return prints.join(named, "fingerprint").select(key, "fingerprint", "component")
 
 
+def one_per_group(df: DataFrame, key: str, text: str, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The rows of ``df`` without near-duplicates: of each group the row with the smallest key stays.
+
+    A null key counts as larger than all others. Of rows with equal keys the text's hash decides, and of rows equal in
+    both any one stays.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    groups = near_duplicates(df.select(row.alias("row"), text), "row", text, words, radius)
+    stay = groups.select(F.col("component").alias("_stays")).distinct()
+    found = df.withColumn("_row", row).join(stay, F.col("_row") == F.col("_stays"))
+    copy = F.row_number().over(Window.partitionBy("_stays").orderBy(F.lit(0)))
+    return found.withColumn("_copy", copy).where("_copy = 1").select(*[F.col(f"`{name}`") for name in df.columns])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
     groups = near_duplicates(documents(spark, root), "doc_id", "text")
