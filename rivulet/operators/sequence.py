@@ -6,10 +6,9 @@ a heavy key are first cut into ranges of ``t``; ``lag`` and ``lead`` run inside
 each range, and the first and last row of each range are stitched to the
 neighbouring ranges through a small per-range summary (one row per range).
 
-Heavy keys are found with a partially aggregated count. The list of heavy
-keys is small by construction (at most ``rows / rows_per_range`` entries); it
-is counted first and broadcast up to ``MAX_HEAVY_KEYS`` entries, beyond which
-it is joined by a shuffle. Light keys form a single range.
+Heavy keys are found with a partially aggregated count. Their ranges hold
+about equally many rows: the edges are approximate quantiles of ``t``, so rows
+that bunch in time are spread too. Light keys form a single range.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 200_000
-MAX_HEAVY_KEYS = 100_000
+#: Ranges of one key at most; beyond it, ranges grow and are sorted with spilling.
+MAX_RANGES = 10_000
 
 _B = "_seq_range"
 RANGE = _B
@@ -32,6 +32,13 @@ def _order_number(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
+def range_of(value: Column, bounds: Column) -> Column:
+    """How many of the sorted ``bounds`` (an array column) lie below ``value``, by binary search; 0 for null."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(MAX_RANGES.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < value, at + step)
+                       .otherwise(at))
+
+
 def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
                   rows_per_range: int | None = None) -> DataFrame:
     """Add a range number within each key; heavy keys are split by ``order_col``.
@@ -40,29 +47,17 @@ def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
     defaults to the module's ``ROWS_PER_RANGE``.
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
-    dtype = dict(df.dtypes)[order_col]
-    num = _order_number(F.col(order_col), dtype)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(num).alias("_lo"), F.max(num).alias("_hi"))
-             .where(F.col("_n") > rows_per_range))
-    heavy = stats.limit(MAX_HEAVY_KEYS + 1).cache()
-    n_heavy = heavy.count()
-    if n_heavy == 0:
-        heavy.unpersist()
+    num = _order_number(F.col(order_col), dict(df.dtypes)[order_col])
+    heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_range)
+    most = heavy.agg(F.max("_n")).head()[0]
+    if most is None:
         return df.withColumn(_B, F.lit(0).cast("bigint"))
-    parts = F.ceil(F.col("_n") / F.lit(rows_per_range)).alias("_parts")
-    if n_heavy > MAX_HEAVY_KEYS:
-        # too many to broadcast: join the whole list by a shuffle; adaptive execution splits the
-        # partitions of heavy keys on the large side, so the result is the same
-        heavy.unpersist()
-        side = stats.select(*keys, "_lo", "_hi", parts)
-    else:
-        side = F.broadcast(heavy.select(*keys, "_lo", "_hi", parts))
-    joined = df.join(side, on=keys, how="left")
-    width = (F.col("_hi") - F.col("_lo")) / F.col("_parts")
-    rng = F.when(F.col("_lo").isNull() | (width <= 0), F.lit(0)).otherwise(
-        F.least(F.floor((num - F.col("_lo")) / width), F.col("_parts") - 1))
-    return joined.withColumn(_B, rng.cast("bigint")).drop("_lo", "_hi", "_parts")
+    parts = min(MAX_RANGES, -(-most // rows_per_range))
+    shares = [i / parts for i in range(1, parts)]
+    bounds = (df.join(heavy, on=keys, how="left_semi").groupBy(*keys)
+              .agg(F.percentile_approx(num, shares, 4 * parts + 100).alias("_bounds")))
+    joined = df.join(bounds, on=keys, how="left")
+    return joined.withColumn(_B, range_of(num, F.col("_bounds")).cast("bigint")).drop("_bounds")
 
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
