@@ -52,11 +52,6 @@ def to_long(text: Column) -> Column:
     return F.when(is_number_text(text), try_cast(as_decimal, "bigint"))
 
 
-def to_int(text: Column) -> Column:
-    """Like :func:`to_long`, as a 32-bit integer."""
-    return try_cast(to_long(text), "int")
-
-
 def to_whole_long(text: Column) -> Column:
     """Integer only when the number is whole (``"3"``, ``3.0``); else null."""
     d = try_cast(F.trim(text), "decimal(38,18)")
@@ -75,14 +70,6 @@ def to_boolean(text: Column) -> Column:
         t.isin(FALSE_WORDS), F.lit(False)).otherwise(F.lit(True))
 
 
-def to_boolean_or(text: Column, default: bool) -> Column:
-    """Boolean from truth words only; anything else gives ``default``."""
-    t = F.lower(F.trim(text))
-    return (F.when(t.isin(TRUE_WORDS), F.lit(True))
-            .when(t.isin([w for w in FALSE_WORDS if w]), F.lit(False))
-            .otherwise(F.lit(default)))
-
-
 def to_date_any(text: Column) -> Column:
     """Date from the first matching form.
 

@@ -39,11 +39,6 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def get_text(v: Column, path: str | list) -> Column:
     """Text of a field: a JSON string unquoted, any other value as JSON text."""
     return F.try_variant_get(v, _lit_path(path), "string")
@@ -60,16 +55,6 @@ def get_variant(v: Column, path: str | list) -> Column:
     return F.when(~F.is_variant_null(sub), sub)
 
 
-def get_typed(v: Column, path: str | list, type_name: str) -> Column:
-    """Field cast by variant rules, null when absent or not castable."""
-    return F.try_variant_get(v, _lit_path(path), type_name)
-
-
-def has_key(v: Column, path: str | list) -> Column:
-    """True when the path exists, even with a JSON null value."""
-    return F.try_variant_get(v, _lit_path(path), "variant").isNotNull()
-
-
 def json_kind(v: Column, path: str | list) -> Column:
     """Top-level type name of the value at a path (OBJECT, ARRAY, STRING, ...)."""
     sub = F.try_variant_get(v, _lit_path(path), "variant")

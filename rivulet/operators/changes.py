@@ -152,24 +152,20 @@ def snapshot_apply(previous: DataFrame, current: DataFrame, keys: list[str],
 
 
 
-def snapshot_changes(snapshots: DataFrame, keys: list[str], version: str, values: list[str],
-                     max_versions: int = 1_000_000) -> DataFrame:
+def snapshot_changes(snapshots: DataFrame, keys: list[str], version: str, values: list[str]) -> DataFrame:
     """Every successive pair of snapshots compared, as :func:`snapshot_apply` does for one pair.
 
     ``snapshots`` holds one row per key and snapshot (deduplicate first).
     Output: ``previous_version``, ``version``, keys, values from the later
     snapshot (null for deletes) and ``change``. Each row meets its key's row of
     the next snapshot in one join on ``(keys, pair)``, so a key present in
-    many snapshots is spread over many pairs. The snapshot index (one row per
-    snapshot) is counted before it is broadcast.
+    many snapshots is spread over many pairs. The snapshot index has one row per
+    snapshot; Spark chooses how to join it.
     """
     index = snapshots.select(version).distinct().cache()
     n = index.count()
-    if n > max_versions:
-        index.unpersist()
-        raise ValueError("too many snapshots to broadcast the snapshot index")
     index = index.withColumn("_idx", F.row_number().over(Window.orderBy(version)) - 1)
-    idx = F.broadcast(index)
+    idx = index
     rows = snapshots.join(idx, on=version).select(*_cols(keys), "_idx", F.struct(*_cols(values)).alias("_vals"))
     cur = rows.where(F.col("_idx") >= 1).select(*keys, F.col("_idx").alias("_pair"), F.col("_vals").alias("_cur"))
     prev = rows.where(F.col("_idx") < n - 1).select(*keys, (F.col("_idx") + 1).alias("_pair"),
@@ -179,9 +175,8 @@ def snapshot_changes(snapshots: DataFrame, keys: list[str], version: str, values
               .when(F.col("_cur").isNull(), "delete")
               .when(F.col("_cur").eqNullSafe(F.col("_prev")), "unchanged")
               .otherwise("update"))
-    names = F.broadcast(index.select(F.col("_idx").alias("_pair"), F.col(version)))
-    prev_names = F.broadcast(index.select((F.col("_idx") + 1).alias("_pair"),
-                                          F.col(version).alias("previous_" + version)))
+    names = index.select(F.col("_idx").alias("_pair"), F.col(version))
+    prev_names = index.select((F.col("_idx") + 1).alias("_pair"), F.col(version).alias("previous_" + version))
     out = j.join(names, on="_pair").join(prev_names, on="_pair")
     return out.select("previous_" + version, version, *_cols(keys),
                       *[F.col("_cur")[v].alias(v) for v in values], change.alias("change"))
@@ -196,24 +191,22 @@ def as_of(history: DataFrame, at: Column, valid_from: str = "valid_from", valid_
     return history.where((F.col(valid_from) <= at) & (F.col(valid_to).isNull() | (F.col(valid_to) > at)))
 
 def snapshot_history(snapshots: DataFrame, keys: list[str], version: str, taken_at: str,
-                     values: list[str], max_versions: int = 1_000_000) -> DataFrame:
+                     values: list[str]) -> DataFrame:
     """Type 2 from successive full snapshots; absence from a snapshot closes a version.
 
     ``snapshots`` holds one row per key and snapshot (deduplicate first). The
-    snapshot index (one row per snapshot) is counted before it is broadcast.
+    snapshot index has one row per snapshot; Spark chooses how to join it.
     """
     index = snapshots.groupBy(version).agg(F.min(taken_at).alias("_taken")).cache()
     n = index.count()
-    if n > max_versions:
-        raise ValueError("too many snapshots to broadcast the snapshot index")
     index = index.withColumn("_idx", F.row_number().over(Window.orderBy(version)) - 1)
-    idx = F.broadcast(index.select(version, "_idx", "_taken"))
+    idx = index.select(version, "_idx", "_taken")
     last_idx = n - 1
     present = snapshots.join(idx, on=version).select(*_cols(keys), "_idx", "_taken", *_cols(values))
     nb = with_neighbors(present.select(*keys, "_idx"), keys, ["_idx"], [], prev=False)
     gone = nb.where((F.col("_next").isNull() & (F.col("_idx") < last_idx)) |
                     (F.col("_next._idx") > F.col("_idx") + 1))
-    next_time = F.broadcast(index.select((F.col("_idx") - 1).alias("_idx"), F.col("_taken").alias("_gone_at")))
+    next_time = index.select((F.col("_idx") - 1).alias("_idx"), F.col("_taken").alias("_gone_at"))
     deletes = gone.join(next_time, on="_idx").select(*_cols(keys), F.col("_gone_at").alias("_taken"))
     upserts = present.select(*_cols(keys), "_taken", *_cols(values))
     events = (upserts.withColumn(IS_DELETE, F.lit(False))

@@ -94,13 +94,19 @@ def normalize_header(name: Column) -> Column:
 
 
 def csv_records(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
-    """Data lines of CSV files as ``file_name, line_no, cells map<string,string>`` keyed by header name."""
+    """Data lines of CSV files as ``file_name, line_no, cells map<string,string>`` keyed by header name.
+
+    Cells keep their position: a blank header cell names none, a short line's missing cells are null, and of columns
+    with the same name the first counts.
+    """
     csv = lines.where(F.col("file_name").endswith(suffix))
     parsed = csv.select("file_name", "line_no", FS.csv_cells(F.col("line")).alias("_cells"))
     header = parsed.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(F.filter("_cells", lambda x: x.isNotNull()), normalize_header).alias("_names"))
+        "file_name", F.transform("_cells", normalize_header).alias("_names"))
     data = parsed.where(F.col("line_no") > 1).join(header, on="file_name", how="inner")
-    m = F.map_from_arrays("_names", F.slice("_cells", 1, F.size("_names")))
+    named = F.transform("_names", lambda name, i: F.struct(name.alias("name"), F.get(F.col("_cells"), i).alias("cell"),
+                                                           (F.array_position("_names", name) == i + 1).alias("first")))
+    m = F.map_from_entries(F.transform(F.filter(named, lambda x: x["first"]), lambda x: F.struct(x["name"], x["cell"])))
     return data.select("file_name", "line_no", m.alias("cells"))
 
 

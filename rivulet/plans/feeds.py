@@ -44,7 +44,7 @@ def cursor_range(spark: SparkSession, root: str) -> DataFrame:
 def cursor_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Users changes since 2024-03-01 widened by 6 hours, latest row per key."""
     ensure_utc(spark)
-    rows = L.table_rows(L.landed(spark, root), "users")
+    rows = L.table_rows(L.landed(spark, root), "users", "changes")
     rows = rows.where(F.col("record_key").isNotNull() & F.col("cursor_at").isNotNull())
     picked = INC.cursor_lookback(rows, "cursor_at", dt.datetime(2024, 3, 1, tzinfo=UTC),
                                  dt.timedelta(hours=6))
@@ -77,16 +77,14 @@ def next_cursor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_slice_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Event rows counted per 24-hour slice, read with one source task per slice."""
-    from rivulet.sources.landed import read_landed
-
+    """Event rows counted per 24-hour slice; slices begin after their start and include their end."""
     ensure_utc(spark)
     start, end = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 3, 31, 12, tzinfo=UTC)
     width = dt.timedelta(hours=24)
-    rows = read_landed(spark, os.path.join(root, "change_records.parquet"),
-                       slice_column="cursor_at", slice_start=start.isoformat(),
-                       slice_end=end.isoformat(), slice_width_seconds=int(width.total_seconds()))
-    rows = rows.where(F.col("source_table") == "events")
+    at = F.col("cursor_at")
+    rows = L.table_rows(L.landed(spark, root), "events").where((at > F.lit(start)) & (at <= F.lit(end)))
+    since = F.unix_micros(at) - F.unix_micros(F.lit(start))
+    rows = rows.withColumn("slice_no", F.floor((since - 1) / F.lit(int(width.total_seconds()) * 1_000_000)))
     counts = rows.groupBy("slice_no").agg(F.count(F.lit(1)).alias("rows"))
     grid = INC._window_table(spark, start, end, width, "slice")
     return (grid.join(counts, on="slice_no", how="left")
@@ -215,7 +213,7 @@ def coerce_cursor_text(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_payload_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Metric counts and measures typed from numbers or numeric text."""
-    rows = L.table_rows(L.landed(spark, root), "metrics", ("changes", "deletes")) \
+    rows = L.table_rows(L.landed(spark, root), "metrics") \
         .withColumn("_v", parse_object(F.col("payload")))
     rows = rows.where(json_kind(F.col("_v"), ["value"]) == "OBJECT")
     v = F.col("_v")

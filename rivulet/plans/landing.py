@@ -104,9 +104,10 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
             tagged.where(F.col("reason").isNotNull()))
 
 
-def table_rows(df: DataFrame, table: str, feeds: tuple[str, ...] = ("changes",)) -> DataFrame:
-    """Landed rows of one source table and feeds."""
-    return df.where((F.col("source_table") == table) & F.col("feed").isin(list(feeds)))
+def table_rows(df: DataFrame, table: str, feed: str | None = None) -> DataFrame:
+    """Landed rows of one source table: of one feed, or of all."""
+    rows = df.where(F.col("source_table") == table)
+    return rows if feed is None else rows.where(F.col("feed") == feed)
 
 
 # ----------------------------------------------------------------- typing
@@ -172,14 +173,14 @@ METRIC_COLS = ["metric_id"] + METRIC_VALUES + ["updated_at"]
 
 def users_current(records: DataFrame) -> DataFrame:
     """Type 1 users: the greatest cursor per key, ties to the greatest payload text."""
-    valid, _ = split_valid(table_rows(records, "users"))
+    valid, _ = split_valid(table_rows(records, "users", "changes"))
     typed = users_typed(valid)
     return CH.cdc_latest(typed, ["user_id"], ["updated_at"], ["payload"]).select(*USER_COLS)
 
 
 def orders_current(records: DataFrame, keep_tombstones: bool = False) -> DataFrame:
     """Type 1 orders from changes plus tombstones; deleted keys are absent."""
-    valid, _ = split_valid(table_rows(records, "orders", ("changes", "deletes")))
+    valid, _ = split_valid(table_rows(records, "orders"))
     typed = orders_typed(valid)
     ups = typed.where(~F.col("is_delete")).drop("is_delete")
     dels = typed.where(F.col("is_delete")).drop("is_delete")
@@ -190,7 +191,7 @@ def orders_current(records: DataFrame, keep_tombstones: bool = False) -> DataFra
 
 def orders_history(records: DataFrame) -> DataFrame:
     """Type 2 orders: a delete closes the open version, a later upsert opens one."""
-    valid, _ = split_valid(table_rows(records, "orders", ("changes", "deletes")))
+    valid, _ = split_valid(table_rows(records, "orders"))
     typed = orders_typed(valid)
     ups = typed.where(~F.col("is_delete")).drop("is_delete")
     dels = typed.where(F.col("is_delete")).drop("is_delete")
@@ -214,7 +215,7 @@ def metrics_current(records: DataFrame) -> DataFrame:
 
 def users_history(records: DataFrame) -> DataFrame:
     """Type 2 users from the change feed."""
-    valid, _ = split_valid(table_rows(records, "users"))
+    valid, _ = split_valid(table_rows(records, "users", "changes"))
     typed = users_typed(valid)
     return CH.cdc_history(typed, ["user_id"], "updated_at",
                           ["email", "display_name", "status"], ["payload"])
@@ -241,7 +242,7 @@ class TableOverride:
 
     keys: list[str] | None = None
     sequence_by: str | None = None
-    mode: str | None = None  # 'APPEND_ONLY' forces append
+    mode: str | None = None  # APPEND_ONLY, SCD_TYPE_1 or SCD_TYPE_2
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -266,7 +267,7 @@ def ingest_tables(records: DataFrame, target_root: str,
     report = []
     for name, desc in DESCRIPTORS.items():
         ov = overrides.get(name, TableOverride())
-        mode = "append" if (ov.mode or "").upper() == "APPEND_ONLY" else desc.mode
+        mode = _mode(name, ov.mode, desc.mode)
         sequence = ov.sequence_by
         rows = _sync_one(records, name, mode, ov.keys, sequence)
         out = _write(rows, os.path.join(target_root, name))
@@ -275,12 +276,22 @@ def ingest_tables(records: DataFrame, target_root: str,
     return spark.createDataFrame(report, schema)
 
 
+def _mode(table: str, wanted: str | None, default: str) -> str:
+    """The sync mode for an override; type 1 of a table with tombstones applies them."""
+    if wanted is None:
+        return default
+    modes = {"APPEND_ONLY": "append", "SCD_TYPE_1": "scd1_deletes" if table == "orders" else "scd1", "SCD_TYPE_2": "scd2"}
+    if wanted.upper() not in modes:
+        raise ValueError(f"unknown mode {wanted!r} for {table}: use one of {', '.join(modes)}")
+    return modes[wanted.upper()]
+
+
 def _sync_one(records: DataFrame, name: str, mode: str, keys: list[str] | None,
               sequence: str | None) -> DataFrame:
     if mode == "append":
         if name == "events":
             return events_appended(records)
-        valid, _ = split_valid(table_rows(records, name, ("changes", "deletes")))
+        valid, _ = split_valid(table_rows(records, name))
         return valid
     default = {"users": users_current, "orders": orders_current, "metrics": metrics_history}
     if keys is None and sequence is None and name in default and \
@@ -288,8 +299,7 @@ def _sync_one(records: DataFrame, name: str, mode: str, keys: list[str] | None,
         return default[name](records)
     typed = {"users": users_typed, "orders": orders_typed, "metrics": metrics_typed,
              "events": events_typed}[name]
-    feeds = ("changes", "deletes") if name == "orders" else ("changes",)
-    valid, _ = split_valid(table_rows(records, name, feeds))
+    valid, _ = split_valid(table_rows(records, name, "changes" if name == "users" else None))
     rows = typed(valid)
     key_cols = keys or [KEY_FIELDS[name]]
     seq = sequence or ("created_at" if name == "events" else "updated_at")
@@ -345,18 +355,14 @@ def scan_source_table(spark: SparkSession, root: str, table: str = "users",
                       equals: dict[str, str] | None = None) -> DataFrame:
     """Batch read of one source table with its declared schema and equality filters.
 
-    The landed rows are read through the ``landed`` data source (several
-    parallel tasks, table and feed pushed to the scan); the payload is typed by
+    Table and feed are filtered in the Parquet scan; the payload is typed by
     the declared schema, and the equality filters are applied to typed values.
+    A field that cannot be typed is null, the row's other fields stay.
     """
-    from rivulet.sources.landed import read_landed
-
     ensure_utc(spark)
     equals = {"status": "active"} if equals is None else equals
     desc = DESCRIPTORS[table]
-    raw = read_landed(spark, os.path.join(root, "change_records.parquet"))
-    raw = raw.where((F.col("source_table") == table) & (F.col("feed") == "changes"))
-    typed = conform(raw, "payload", desc.schema)
+    typed = conform(table_rows(landed(spark, root), table, "changes"), "payload", desc.schema, reject=False)
     typed = typed.where(parse_object(F.col("payload")).isNotNull())
     for name, value in equals.items():
         typed = typed.where(F.col(name) == F.lit(value))
@@ -371,18 +377,17 @@ def history_as_of(spark: SparkSession, root: str,
 
 
 def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records streamed by read number into an append-only Parquet table.
+    """Landed records streamed into an append-only Parquet table.
 
-    The ``landed`` stream reader takes every read number after the
-    checkpointed offset; a run drains what is available and stops, and the
-    next run resumes from the checkpoint, so each row is written once.
+    The stream takes every landed file that its checkpoint does not know; a
+    run drains what is available and stops, and the next run resumes from the
+    checkpoint, so each row is written once.
     """
-    from rivulet.sources.landed import stream_landed
     from rivulet.streaming import jobs
 
     ensure_utc(spark)
     target, ckpt = new_target(spark, "landed_stream"), new_target(spark, "landed_stream_checkpoint")
-    stream = stream_landed(spark, os.path.join(root, "change_records.parquet"))
+    stream = spark.readStream.schema(landed(spark, root).schema).parquet(os.path.join(root, "change_records.parquet"))
     jobs.append_to_parquet(stream, target, ckpt).awaitTermination()
     return spark.read.parquet(target)
 
@@ -393,7 +398,7 @@ def conform_metrics_payloads(spark: SparkSession, root: str) -> DataFrame:
     Failed rows are also written to a quarantine table with their error.
     """
     ensure_utc(spark)
-    rows = table_rows(landed(spark, root), "metrics", ("changes", "deletes"))
+    rows = table_rows(landed(spark, root), "metrics")
     typed = conform(rows, "payload", METRICS_SCHEMA, required=["metric_id"])
     out = typed.select("record_key", "read_batch", "error",
                        *[f.name for f in METRICS_SCHEMA.fields])
@@ -404,12 +409,6 @@ def conform_metrics_payloads(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
-def ingest_append_events_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Append-mode events as a batch job (the streaming form is in streaming.append)."""
-    ensure_utc(spark)
-    return events_appended(landed(spark, root))
-
-
 # ----------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 _VALID_SQL = ("record_key IS NOT NULL AND cursor_at IS NOT NULL AND "
@@ -460,7 +459,7 @@ TYPED_METRICS_SQL = f"""
 SELECT record_key AS metric_id, payload->>'$.name' AS name, {_COUNT_SQL} AS value_count,
        payload->>'$.value.label' AS value_label, TRY_CAST(payload->>'$.value.measure' AS DOUBLE) AS value_measure,
        payload->>'$.host' AS host, cursor_at AS updated_at, payload
-FROM change_records WHERE source_table = 'metrics' AND feed = 'changes' AND {_VALID_SQL}
+FROM change_records WHERE source_table = 'metrics' AND {_VALID_SQL}
 """
 
 CURRENT_METRICS_SQL = f"""

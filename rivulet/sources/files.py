@@ -103,10 +103,8 @@ def grid_to_table(cells: DataFrame, sheet: str, row_index: str, values: str, hea
     return data.select(sheet, row_index, F.inline(zipped))
 
 
-def wide_sheet(long: DataFrame, sheet: str, row_index: str) -> DataFrame:
-    """One sheet of :func:`grid_to_table` as a wide table (its header row is collected, nothing else)."""
-    names = [r[0] for r in long.where(F.col(sheet).isNotNull()).select("column").distinct().collect()]
-    return long.groupBy(sheet, row_index).pivot("column", names).agg(F.first("value"))
+#: Stands between cells while a line is split; Unicode reserves this code point for such internal use.
+SEPARATOR = "\uffff"
 
 
 def csv_cells(line: Column) -> Column:
@@ -116,9 +114,10 @@ def csv_cells(line: Column) -> Column:
     and ``""`` inside it becomes ``"``. An empty unquoted cell is null and a
     quoted empty cell is ``""``. A leading byte-order mark is dropped.
     """
-    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    # a byte-order mark before the first cell is not part of it
-    cells = F.split(F.regexp_replace(line, "^\ufeff", ""), outside_quotes)
+    # every second part between quotes lies outside of them; only its commas separate cells
+    parts = F.split(F.regexp_replace(line, "^\ufeff", ""), '"')
+    marked = F.transform(parts, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(SEPARATOR))).otherwise(x))
+    cells = F.split(F.array_join(marked, '"'), SEPARATOR)
 
     def cell(c: Column) -> Column:
         quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)

@@ -174,14 +174,25 @@ def test_as_of_picks_the_version_valid_at_the_instant(spark):
     assert sorted(tuple(r)[:2] for r in as_of(hist, F.lit(t[0])).collect()) == [("j", "w"), ("k", "v1")]
 
 
-def test_many_heavy_keys_join_by_shuffle(spark, monkeypatch):
+def test_heavy_keys_give_the_same_history(spark, monkeypatch):
     from rivulet.operators import sequence
     from rivulet.operators.changes import cdc_history
 
-    # made-up changes: three keys with many versions, more heavy keys than the broadcast limit allows
+    # made-up changes: three keys with many versions, each split into ranges
     rows = [(k, i, f"v{(i // 3) % 4}") for k in ("a", "b", "c") for i in range(30)]
     df = spark.createDataFrame(rows, "k string, seq int, v string")
     expected = sorted(tuple(r) for r in cdc_history(df, ["k"], "seq", ["v"]).collect())
     monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 4)
-    monkeypatch.setattr(sequence, "MAX_HEAVY_KEYS", 1)
     assert sorted(tuple(r) for r in cdc_history(df, ["k"], "seq", ["v"]).collect()) == expected
+
+
+def test_rows_bunched_in_time_are_spread(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.sequence import assign_ranges
+
+    # made-up readings: nine tenths of the key's rows fall into one short stretch
+    df = spark.range(10_000).select(F.lit("k").alias("k"), F.when(F.col("id") % 10 == 0, F.col("id") * 1000)
+                                    .otherwise(5_000_000 + F.col("id") / 100).alias("t"))
+    sizes = [r["count"] for r in assign_ranges(df, ["k"], "t", rows_per_range=1000).groupBy("_seq_range").count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 10_000 and max(sizes) < 1500
