@@ -387,7 +387,8 @@ def stream_landed_records(spark: SparkSession, root: str) -> DataFrame:
 
     ensure_utc(spark)
     target, ckpt = new_target(spark, "landed_stream"), new_target(spark, "landed_stream_checkpoint")
-    stream = spark.readStream.schema(landed(spark, root).schema).parquet(os.path.join(root, "change_records.parquet"))
+    # as a pattern, the path may be one file or a folder of files
+    stream = spark.readStream.schema(landed(spark, root).schema).parquet(os.path.join(root, "change_records.*"))
     jobs.append_to_parquet(stream, target, ckpt).awaitTermination()
     return spark.read.parquet(target)
 
