@@ -56,6 +56,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(packed.alias("_w")).select(*[F.col("_w")[c].alias(c) for c in df.columns])
 
 
+def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row whose ``order`` columns are least, nulls last."""
+    by = F.struct(*[c for name in order for c in (F.col(name).isNull().alias(f"{name}_null"), F.col(name))])
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*_cols(df.columns)), by).alias("_w"))
+    return first.select(*[F.col("_w")[c].alias(c) for c in df.columns])
+
+
 def cdc_latest(changes: DataFrame, keys: list[str], sequence_by: list[str],
                tiebreak: list[str] | None = None) -> DataFrame:
     """Type 1: the change with the greatest sequence per key."""

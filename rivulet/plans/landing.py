@@ -24,6 +24,7 @@ from rivulet.functions import coerce as C
 from rivulet.functions.conform import conform
 from rivulet.functions.json import get_text, get_variant, parse_object
 from rivulet.operators import changes as CH
+from rivulet.operators.sequence import carry_forward
 from rivulet.session import ensure_utc, new_target, read_table
 
 
@@ -330,8 +331,36 @@ def ingest_cdc_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_cdc_orders_with_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Type 1 sync of orders with tombstones, written to Parquet."""
-    return _sync_to_parquet(spark, root, "orders", orders_current)
+    """Type 1 sync of orders. The written state keeps tombstones, so that a late, older upsert cannot revive an order."""
+    state = _sync_to_parquet(spark, root, "orders", lambda records: orders_current(records, keep_tombstones=True))
+    return state.where("not is_delete").drop("is_delete")
+
+
+def orders_user_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders with the details their user had when the order last changed."""
+    ensure_utc(spark)
+    records = landed(spark, root)
+    return attach_user_as_of(orders_current(records), split_valid(table_rows(records, "users", "changes"))[0])
+
+
+def attach_user_as_of(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """``orders`` with email, display_name and status of the newest user change at or before ``updated_at``.
+
+    Changes and orders are laid on one time line per user, so a user with very many orders is split by time. Of
+    changes at one instant the greatest payload counts. Orders without a user, or before its first change, get nulls.
+    """
+    versions = (users.groupBy(F.col("record_key").alias("user_id"), F.col("cursor_at").alias("at")).agg(F.max("payload").alias("payload"))
+                .withColumns({"is_order": F.lit(False), "is_version": F.lit(True)}))
+    probes = orders.select("order_id", "user_id", "amount", F.col("updated_at").alias("at"), F.lit(True).alias("is_order"),
+                           F.lit(False).alias("is_version"))
+    line = versions.unionByName(probes.where("user_id is not null"), allowMissingColumns=True)
+    known = carry_forward(line, ["user_id"], ["at", "is_order", "order_id"], "is_version", ["payload"]).where("is_order")
+    found = known.select("order_id", "user_id", "amount", "at", F.col("_last.payload").alias("payload"))
+    nobody = probes.where("user_id is null").select("order_id", "user_id", "amount", "at", F.lit(None).cast("string").alias("payload"))
+    v = parse_object(F.col("payload"))
+    return found.unionByName(nobody).select(
+        "order_id", "user_id", "amount", F.col("at").alias("updated_at"), get_text(v, ["email"]).alias("email"),
+        get_text(v, ["display_name"]).alias("display_name"), get_text(v, ["status"]).alias("user_status"))
 
 
 def ingest_cdc_metrics_history(spark: SparkSession, root: str) -> DataFrame:

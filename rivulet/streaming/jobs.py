@@ -16,6 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators import changes as CH
 from rivulet.streaming import tables
 
+#: Tables written beside a job's target, such as rejected rows: a folder and what of each micro-batch goes there. A
+#: replayed batch replaces its own version, so nothing is written twice.
+Sides = dict[str, Callable[[DataFrame], DataFrame]]
+
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -38,31 +42,53 @@ def catch_up(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     return append_to_parquet(stream, target, checkpoint, available_now=True)
 
 
-def dedupe_overlap(stream: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
-    """Drop re-deliveries of a key arriving within ``delay`` of the first delivery.
+def _write_sides(batch: DataFrame, batch_id: int, sides: Sides | None) -> None:
+    for path, rows in (sides or {}).items():
+        rows(batch).write.mode("overwrite").parquet(tables.version_path(path, batch_id))
+
 
-    The dedupe state is bounded by the watermark: a key is forgotten once the
-    watermark passes its first delivery time plus ``delay``.
+def dedupe_overlap(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order: list[str],
+                   delay: str, available_now: bool = True) -> StreamingQuery:
+    """Append the first delivery of each key; drop re-deliveries within ``delay`` (an interval such as ``3 days``).
+
+    Of several deliveries in one micro-batch the least by ``order`` counts, whose first column is the delivery time.
+    Earlier batches are only compared as far back as ``delay`` before the batch's own first delivery, so the rows
+    looked up stay bounded however long the stream runs.
     """
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+    at, reach = order[0], F.expr(f"INTERVAL {delay}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        first = CH.earliest_per_key(batch, keys, order)
+        log = tables.read_log(batch.sparkSession, target, upto=batch_id - 1)
+        if log is not None:
+            begin = batch.agg((F.min(at) - reach).alias("begin")).head()[0]
+            seen = log.where(F.col(at) >= F.lit(begin)).select(*[F.col(k).alias(f"seen_{k}") for k in keys], F.col(at).alias("seen_at"))
+            same = [F.col(k) == F.col(f"seen_{k}") for k in keys]
+            first = first.join(seen, [*same, F.col(at) <= F.col("seen_at") + reach], "left_anti")
+        first.write.mode("overwrite").parquet(tables.version_path(target, batch_id))
+
+    w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start()
 
 
 def keyed_upsert(stream: DataFrame, target: str, checkpoint: str, keys: list[str], order: list[str],
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 is_delete: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Type 1 table kept across micro-batches: the greatest ``order`` per key wins.
+                 pick: Callable[[DataFrame, list[str], list[str]], DataFrame] = CH.latest_per_key,
+                 sides: Sides | None = None, available_now: bool = True) -> StreamingQuery:
+    """Type 1 table kept across micro-batches: the greatest ``order`` per key wins, or what ``pick`` chooses.
 
     Each batch is reduced to one row per key, combined with the previous
     version and reduced again, so batch order and late rows do not change the
-    result. With ``is_delete``, tombstones stay in the table (hidden on read
-    by :func:`read_upserted`) so an older, late upsert cannot revive a key.
+    result. Tombstones stay in the table (hidden on read by
+    :func:`read_upserted`) so an older, late upsert cannot revive a key.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _write_sides(batch, batch_id, sides)
         rows = prepare(batch) if prepare else batch
         spark = rows.sparkSession
-        reduced = CH.latest_per_key(rows, keys, order)
+        reduced = pick(rows, keys, order)
         prev = tables.read_version(spark, target, below=batch_id)
-        merged = reduced if prev is None else CH.latest_per_key(prev.unionByName(reduced), keys, order)
+        merged = reduced if prev is None else pick(prev.unionByName(reduced), keys, order)
         merged.write.mode("overwrite").parquet(tables.version_path(target, batch_id))
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -78,7 +104,7 @@ def read_upserted(spark, target: str, is_delete: str | None = None) -> DataFrame
 def keyed_history(stream: DataFrame, log_root: str, target: str, checkpoint: str, keys: list[str],
                   history: Callable[[DataFrame], DataFrame],
                   prepare: Callable[[DataFrame], DataFrame] | None = None,
-                  available_now: bool = True) -> StreamingQuery:
+                  sides: Sides | None = None, available_now: bool = True) -> StreamingQuery:
     """Type 2 table kept across micro-batches, correct under late changes.
 
     Each batch appends its rows to an uncollapsed change log (one version per
@@ -86,6 +112,7 @@ def keyed_history(stream: DataFrame, log_root: str, target: str, checkpoint: str
     whole log of those keys, and replaces them in the previous history.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _write_sides(batch, batch_id, sides)
         rows = prepare(batch) if prepare else batch
         spark = rows.sparkSession
         rows.write.mode("overwrite").parquet(tables.version_path(log_root, batch_id))
