@@ -566,3 +566,13 @@ SELECT payload->>'$.event_id' AS event_id, payload->>'$.event_type' AS event_typ
        payload->>'$.payload' AS payload, cursor_at AS created_at, read_batch
 FROM change_records WHERE source_table = 'events' AND feed = 'changes' AND {_VALID_SQL}
 """
+
+ORDERS_USER_AS_OF_SQL = f"""
+WITH current_orders AS ({CURRENT_ORDERS_SQL}),
+versions AS (
+  SELECT record_key, cursor_at, max(payload) AS payload FROM change_records
+  WHERE source_table = 'users' AND feed = 'changes' AND {_VALID_SQL} GROUP BY ALL)
+SELECT o.order_id, o.user_id, o.amount, o.updated_at, v.payload->>'$.email' AS email,
+       v.payload->>'$.display_name' AS display_name, v.payload->>'$.status' AS user_status
+FROM current_orders o ASOF LEFT JOIN versions v ON o.user_id = v.record_key AND o.updated_at >= v.cursor_at
+"""

@@ -106,3 +106,13 @@ def test_plot_extremes_take_earliest(spark):
     df = spark.createDataFrame(rows, "tag_webid string, ts timestamp, value double")
     r = S.series_plot(df, T0, m(10), 1).collect()[0]
     assert (r.first_ts, r.last_ts, r.min_ts, r.max_ts) == (m(1), m(5), m(4), m(2))
+
+
+def test_time_weighted_summary(spark, ranges):
+    """Held values of tag a: 2 for half a day, then 6 for a day and a half; tag b begins at noon of the second day."""
+    day = lambda d: T0 + dt.timedelta(days=d)
+    rows = [("a", day(-3), 50.0), ("a", day(-1), 2.0), ("a", day(0.5), 6.0), ("a", day(2), 99.0), ("b", day(1.5), 4.0)]
+    df = spark.createDataFrame(rows, "tag_webid string, ts timestamp, value double")
+    found = {(r.tag_webid, r.summary_type): r.value for r in S.series_summary_time_weighted(df, T0, day(2)).collect()}
+    assert found == pytest.approx({("a", "Total"): 10.0, ("a", "Average"): 5.0, ("a", "Minimum"): 2.0, ("a", "Maximum"): 6.0,
+                                   ("b", "Total"): 2.0, ("b", "Average"): 4.0, ("b", "Minimum"): 4.0, ("b", "Maximum"): 4.0})
