@@ -34,8 +34,9 @@ KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2})(?![A-Za-z0-9+/_-])")
 ANY_HEX = re.compile(rb"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
-#: First characters of an encoded DER sequence and of an OpenSSH key; other candidates are not decoded.
-KEY_STARTS = (b"MC", b"MD", b"MF", b"MG", b"MH", b"MI", b"b3BlbnNzaC1rZXktdjEA")
+#: First characters of an encoded DER sequence of 28 bytes or more (the second tells its length in steps of 16, MI all
+#: from 128 on) and of an OpenSSH key; other candidates are not decoded.
+KEY_STARTS = (b"MB", b"MC", b"MD", b"ME", b"MF", b"MG", b"MH", b"MI", b"b3BlbnNzaC1rZXktdjEA")
 OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]

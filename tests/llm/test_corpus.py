@@ -274,6 +274,17 @@ def test_keys_and_tokens_are_confirmed_by_structure(spark):
     assert clean == {1: ("é [assign]' [access] [hex]", 26), None: (None, None)}
 
 
+def test_keys_of_every_length_are_found():
+    # made-up keys: a secret number of zeros, then the name of a curve
+    curve = _der(0xA0, _der(6, b"+\x81\4\0\x1c"))
+    starts = []
+    for size in range(16, 136, 4):
+        encoded = base64.b64encode(_der(0x30, _der(2, b"\1"), _der(4, bytes(size)), curve))
+        starts.append(encoded[:2].decode())
+        assert secrets.find_secrets(b"a key: " + encoded) == [(7, secrets.KINDS.index("private_key"), 7 + len(encoded))], size
+    assert sorted(set(starts)) == ["MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI"]
+
+
 # ------------------------------------------------------------------ archives
 
 
