@@ -8,7 +8,6 @@ nested lengths that add up in a DER private key, the fields of an OpenSSH key, o
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -30,13 +29,13 @@ ASSIGNED = 6
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
 
-#: Base64 text, also over several lines as in a PEM block, and hexadecimal text in either case.
-BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2})(?![A-Za-z0-9+/_-])")
+#: The first line of a base64 text that may hold a key, at the start of a word or after an escaped line break. The
+#: second character tells the length of a DER sequence in steps of 16, from 28 bytes on; the long start is OpenSSH's.
+KEY_START = re.compile(rb"(?:M(?=[B-I])|b(?=3BlbnNzaC1rZXktdjEA))(?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nr].))[A-Za-z0-9+/]{39,}")
+#: Base64 text up to the end of a line, with the line break before it: a real one, or an escaped one as in JSON.
+KEY_LINE = re.compile(rb"(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/]+)")
 ANY_HEX = re.compile(rb"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
-#: First characters of an encoded DER sequence of 28 bytes or more (the second tells its length in steps of 16, MI all
-#: from 128 on) and of an OpenSSH key; other candidates are not decoded.
-KEY_STARTS = (b"MB", b"MC", b"MD", b"ME", b"MF", b"MG", b"MH", b"MI", b"b3BlbnNzaC1rZXktdjEA")
 OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]
@@ -96,16 +95,53 @@ def is_token_header(part: bytes) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _der_size(data: bytes) -> int:
+    """Bytes of the DER sequence that ``data`` begins with; 0 if no version number comes first, as it does in keys."""
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    size = int.from_bytes(data[2:2 + width]) if width else data[1]
+    return 2 + width + size if data[2 + width:4 + width] == b"\2\1" else 0
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` begins with; all of ``data`` if the key is cut off."""
+    at = len(OPENSSH)
+    field = lambda: 4 + int.from_bytes(data[at:at + 4])
+    cipher = data[at + 4:at + field()]
+    for _ in range(3):
+        at += field()
+    public, at = field() - 4, at + 4
+    while public >= 0 and at < len(data):  # the public keys, then all private ones as one field
+        at, public = at + field(), public - 1
+    if cipher.endswith((b"gcm@openssh.com", b"poly1305@openssh.com")):
+        at += 16  # these ciphers add a tag
+    return min(at, len(data))
+
+
+def _decode_lines(text: bytes, at: int, most: int) -> tuple[bytes, int]:
+    """At most ``most`` bytes from the base64 lines that start at ``at``, and where their encoding ends."""
+    left, parts = -(-most * 4 // 3), []
+    while left and (line := KEY_LINE.match(text, at)):
+        parts.append(line[1][:left])
+        left -= len(parts[-1])
+        at = line.start(1) + len(parts[-1])
+    joined = b"".join(parts)
+    if len(joined) % 4 == 1:  # no byte ends in a single character
+        joined = joined[:-1]
+    return base64.b64decode(joined + b"=" * (-len(joined) % 4))[:most], at
+
+
 def _decoded_keys(text: bytes) -> Iterator[tuple[int, int]]:
-    for match in BASE64.finditer(text):
-        if match[0].startswith(KEY_STARTS):
-            joined = re.sub(rb"\s", b"", match[0]).rstrip(b"=")
-            try:
-                data = base64.b64decode(joined + b"=" * (-len(joined) % 4))
-            except binascii.Error:
-                continue
-            if is_private_key(data):
-                yield match.span()
+    at = 0
+    while match := KEY_START.search(text, at):
+        start, at = match.start(), match.end()
+        head, _ = _decode_lines(text, start, 30)
+        size = _openssh_size(_decode_lines(text, start, len(text))[0]) if head.startswith(OPENSSH) else _der_size(head)
+        if size > len(text):
+            continue
+        data, end = _decode_lines(text, start, size)
+        if is_private_key(data):  # whatever follows the key, on its line or on the next, is not part of it
+            at = end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip(b"="))
+            yield start, at
     for match in ANY_HEX.finditer(text):
         if match[0][:2] in (b"30", b"6f", b"6F") and is_private_key(bytes.fromhex(match[0].decode())):
             yield match.span()

@@ -285,6 +285,23 @@ def test_keys_of_every_length_are_found():
     assert sorted(set(starts)) == ["MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI"]
 
 
+def test_keys_end_where_their_own_length_says():
+    # made-up keys: bytes in the structure of an Ed25519, an RSA and an OpenSSH key
+    short = base64.b64encode(_der(0x30, _der(2, b"\0"), _der(0x30, _der(6, b"+ep")), _der(4, _der(4, bytes(32))))).decode()
+    long = base64.b64encode(_der(0x30, _der(2, b"\0"), *[_der(2, bytes(range(1, 120)))] * 8)).decode()
+    fields = [len(x).to_bytes(4) + x for x in (b"none", b"none", b"", b"public" * 9, b"private" * 10)]
+    ssh = base64.b64encode(b"".join([secrets.OPENSSH, *fields[:3], b"\0\0\0\1", *fields[3:]])).decode()
+    assert len(short) == 64 and "=" not in short + ssh
+    found = lambda text: [text[a:b] for a, kind, b in secrets.find_secrets(text.encode()) if secrets.KINDS[kind] == "private_key"]
+    for key in (short, long, ssh):
+        assert found(f"{key}\nand text follows") == [key]
+        assert found(f"{key}\n{short}\n{key}\r\nx") == [key, short, key]
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    "):
+            lines = line_break.join(key[i:i + 64] for i in range(0, len(key), 64))
+            assert found(f"-----BEGIN KEY-----{line_break}{lines}{line_break}-----END KEY-----{line_break}") == [lines]
+    assert found(long[:-8] + "\nand text follows") == []
+
+
 # ------------------------------------------------------------------ archives
 
 
