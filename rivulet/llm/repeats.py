@@ -10,7 +10,7 @@ bucket and form a run. Three steps, each exact, then settle ever fewer suffixes:
 3. only those are compared one by one, through a digest of their ``LENGTH`` bytes.
 
 Buckets are aggregated before they are shuffled, so a string found in very many documents is no obstacle. Texts are
-never shuffled: what is known about the documents of an input partition is written to a folder for that partition.
+never shuffled: what is known about the documents is written to one folder for each block of rows of an input file.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from rivulet.session import new_target
 LENGTH, GRAM = 200, 32
 #: Times that runs are formed, each time by another hash.
 LEVELS = 4
+#: A row's number is that of its file, times 2 ** FILE_BITS, plus its place in the file; 2 ** BLOCK_BITS rows are a block.
+FILE_BITS, BLOCK_BITS = 36, 14
 #: Bytes handled at a time.
 PART = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -91,14 +93,31 @@ def runs(joined: bytes, offsets: np.ndarray, counts: np.ndarray, level: int = 0)
     return of[first], starts, suffixes, buckets, again
 
 
+def _is_file_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only chooses rows and columns of Parquet files, so that a place in a file names one row."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation" and "parquet" in plan.simpleString(1).lower()
+
+
 def _rows(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (row, key, text). ``row`` numbers rows by input partition, alike in each scan of a stored table."""
-    return df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    """Rows (row, key, text). ``row`` numbers rows by their file and place in it, however a scan splits the files."""
+    df = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    if not _is_file_scan(df):
+        df = written(df, "repeat-texts")
+    path = F.col("_metadata.file_path")
+    paths = sorted(r.path for r in df.select(path.alias("path")).distinct().collect())
+    files = written(df.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string"), "repeat-files")
+    # Spark's driver lists all input files anyway, so their table is small enough to send to every executor
+    placed = df.select("key", "text", path.alias("path"), F.col("_metadata.row_index").alias("place"))
+    row = F.shiftleft("file", FILE_BITS) + F.col("place")
+    return placed.join(F.broadcast(files), "path").select(row.alias("row"), "key", "text")
 
 
 def _known(folder: str, row: int) -> dict[int, np.ndarray]:
-    """What was written about the rows of one input partition: (start, suffixes) by row."""
-    store, base = fs.FileSystem.from_uri(f"{folder}/part={row >> 33}")
+    """What was written about the rows of one block: (start, suffixes) by row."""
+    store, base = fs.FileSystem.from_uri(f"{folder}/part={row >> BLOCK_BITS}")
     if store.get_file_info(base).type == fs.FileType.NotFound:
         return {}
     table = ds.dataset(base, filesystem=store, format="parquet").to_table(columns=["row", "start", "suffixes"])
@@ -109,9 +128,9 @@ def _known(folder: str, row: int) -> dict[int, np.ndarray]:
 
 
 def _write_known(df: DataFrame, job: str) -> str:
-    """Write (row, start, suffixes) so that each input partition has a folder of its own; returns the parent folder."""
+    """Write (row, start, suffixes) so that each block has a folder of its own; returns the parent folder."""
     folder = new_target(df.sparkSession, job)
-    part = F.shiftright("row", 33).alias("part")
+    part = F.shiftright("row", BLOCK_BITS).alias("part")
     df.select("row", "start", "suffixes", part).repartition("part").write.partitionBy("part").parquet(folder)
     return folder
 
@@ -125,8 +144,8 @@ def _intervals(batches: Iterator[pa.RecordBatch], folder: str | None) -> Iterato
     texts, found, size = [], [], 0
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            if folder and row >> 33 != part:
-                known, part = _known(folder, row), row >> 33
+            if folder and row >> BLOCK_BITS != part:
+                known, part = _known(folder, row), row >> BLOCK_BITS
             for start, count in _merged(known.get(row)) if folder else [(0, len(text) - LENGTH + 1)]:
                 for begin in range(start, start + count, PART):
                     n = min(PART, start + count - begin)
@@ -187,10 +206,10 @@ def _settle_runs(found: DataFrame) -> DataFrame:
     return found.join(marked, ["bucket", "digest"]).select("row", "start", "suffixes", "whole", (~F.col("whole") | stands).alias("open"))
 
 
-def repeated_strings(df: DataFrame, key: str, text: str) -> str:
-    """Find all repeated strings; returns the folder that lists, by input partition, (row, start, suffixes)."""
-    bound_batches(df.sparkSession)
-    texts = _rows(df, key, text).select("row", "text")
+def repeated_strings(rows: DataFrame) -> str:
+    """Find all repeated strings in (row, text); returns the folder that lists, by block, (row, start, suffixes)."""
+    bound_batches(rows.sparkSession)
+    texts = rows.select("row", "text")
     folder, settled = None, []
     for level in range(LEVELS):
         found = texts.mapInArrow(_find_runs(level, folder), "row long, start long, suffixes long, bucket long, again boolean, digest long")
@@ -219,17 +238,18 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
 
     Removed is every byte covered by a string of ``LENGTH`` bytes that also starts anywhere else, in the same text or
     in another. ``kept`` holds the remaining bytes; a cut can fall inside a character. Null texts count as empty, equal
-    rows as copies of each other. ``df`` must read stored tables, so that each scan numbers its rows alike.
+    rows as copies of each other. Anything but a selection from Parquet files is first written as such.
     """
-    folder = repeated_strings(df, key, text)
+    rows = _rows(df, key, text)
+    folder = repeated_strings(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part = {}, None
         for batch in batches:
             results = []
             for row, value in zip(batch.column(0).to_pylist(), utf8(batch.column(2))):
-                if row >> 33 != part:
-                    known, part = _known(folder, row), row >> 33
+                if row >> BLOCK_BITS != part:
+                    known, part = _known(folder, row), row >> BLOCK_BITS
                 results.append((len(value), *_cut(value, known.get(row))))
             columns = list(zip(*results)) or [()] * 4
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -238,7 +258,7 @@ def remove_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
 
     schema = T.StructType([T.StructField(key, df.schema[key].dataType)] + [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept", T.BinaryType())])
-    return _rows(df, key, text).mapInArrow(cut, schema)
+    return rows.mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

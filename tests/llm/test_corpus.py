@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import attention, chat, chunks, mixing, pieces, quality, repeats, secrets, simhash, warc
 
@@ -231,7 +232,7 @@ def test_gradients_and_held_out_accuracy():
 # ------------------------------------------------------------------ repeats
 
 
-def test_removed_bytes_equal_brute_force(stored):
+def test_removed_bytes_equal_brute_force(spark, stored):
     rows = [(r.doc_id, (r.text or "").encode()) for r in stored.collect()]
     seen = Counter(t[i:i + 200] for _, t in rows for i in range(len(t) - 199))
     want = Counter()
@@ -242,10 +243,21 @@ def test_removed_bytes_equal_brute_force(stored):
                 gone[i:i + 200] = b"\1" * 200
         rest = bytes(b for b, g in zip(text, gone) if not g)
         want[key, len(text), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), rest] += 1
-    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(stored, "doc_id", "text").collect())
+    cleaned = repeats.remove_repeats(stored, "doc_id", "text")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)  # the last scan splits the files otherwise, as with fewer cores
+    try:
+        got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cleaned.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
     assert got == want
 
 
+def test_rows_from_one_place_in_a_file_get_numbers_of_their_own(stored):
+    twice = stored.select(F.explode(F.array(F.lit(7), F.lit(8))).alias("n"), "text")
+    for df in (stored.select(F.col("doc_id").alias("n"), "text"), twice):
+        assert repeats._rows(df, "n", "text").select("row").distinct().count() == df.count()
+
+
 # ------------------------------------------------------------------ secrets
 
 
