@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.text import bound_batches, documents, utf8, written
-from rivulet.session import read_table
+from rivulet.session import read_table, ship_code
 
 SYMBOLS = b"#*$%&|<>"
 LETTERS = bytes(range(65, 91)), bytes(range(97, 123))
@@ -42,9 +42,6 @@ RULES = {
 CUTOFFS = tuple(round((i / 32) ** 2, 6) for i in range(1, 32))
 #: Most good documents of a stratum that all rules together may reject, and the probability that this fails anywhere.
 FALSE_REJECTION, ERROR = 0.02, 0.05
-#: Strata with most labels that get cutoffs of their own; all others share one set. It bounds the table of cutoffs.
-STRATA = 32
-OTHERS = "(others)"
 
 
 def measure(text: bytes) -> tuple[int, ...]:
@@ -109,38 +106,52 @@ def binomial_tail(rejected: int, n: int, share: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
-def choose_cutoffs(labelled: DataFrame, limit: float = FALSE_REJECTION, error: float = ERROR) -> pd.DataFrame:
-    """Proven cutoffs (stratum, rule, cutoff) from measured documents with labels.
+def choose_cutoffs(labelled: DataFrame, limit: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
+    """Proven cutoffs (stratum, cutoffs), in the order of ``RULES``, from measured documents with labels.
 
-    ``labelled`` has (stratum, quality, the ``COUNTS``). All its rows count. What reaches Spark's driver is a histogram
-    of at most ``STRATA`` + 1 strata, the rules and the cutoffs. A cutoff of 1 rejects nothing.
+    ``labelled`` has (stratum, quality, the ``COUNTS``). All its rows count, a null stratum is one like any other. A
+    cutoff of 1 rejects nothing; strata with too few good labels to prove any cutoff have no row.
     """
-    sizes = labelled.groupBy("stratum").count().orderBy(F.desc("count"), F.asc_nulls_last("stratum")).limit(STRATA)
-    own = [r.stratum for r in sizes.collect() if r.stratum is not None]
-    stratum = F.when(F.col("stratum").isin(own), F.col("stratum")).otherwise(OTHERS)
+    share, rules = limit / len(RULES), list(RULES)
     steps = []
-    for rule in RULES:
+    for rule in rules:
         above, below = _share(rule, F.col)
         passed = sum((above > below * c).cast("int") for c in CUTOFFS)  # how many cutoffs the share exceeds
         steps.append(F.struct(F.lit(rule).alias("rule"), passed.alias("passed")))
-    histogram = (labelled.select(stratum.alias("stratum"), "quality", F.explode(F.array(*steps)).alias("x"))
-                 .groupBy("stratum", "quality", "x.rule", "x.passed").count().toPandas())
-    strata = sorted({*own, OTHERS})
-    rows = []
-    for name in strata:
-        for rule in RULES:
-            part = histogram[(histogram.stratum == name) & (histogram.rule == rule)]
+    histogram = written(labelled.select("stratum", (F.col("quality") == 1).alias("good"), F.explode(F.array(*steps)).alias("x"))
+                        .groupBy("stratum", "good", "x.rule", "x.passed").count(), "quality-labels")
+    # with fewer good labels, not even a cutoff that rejects none of them is proven
+    least = math.log(error / len(rules)) / math.log1p(-share)
+    enough = (histogram.where(F.col("good") & (F.col("rule") == rules[0])).groupBy("stratum").agg(F.sum("count").alias("n"))
+              .where(F.col("n") >= least).select(F.col("stratum").alias("of")))
+    tests = max(1, enough.count()) * len(rules)
+
+    def choose(part: pd.DataFrame) -> pd.DataFrame:
+        cutoffs = []
+        for rule in rules:
             good, bad = (np.bincount(side.passed, side["count"], len(CUTOFFS) + 1)
-                         for side in (part[part.quality == 1], part[part.quality != 1]))
+                         for side in (part[part.good & (part.rule == rule)], part[~part.good & (part.rule == rule)]))
             cutoff, best = 1.0, 0.0
             for i in reversed(range(len(CUTOFFS))):
                 wrong, right = int(good[i + 1:].sum()), bad[i + 1:].sum()
-                if binomial_tail(wrong, int(good.sum()), limit / len(RULES)) > error / (len(strata) * len(RULES)):
+                if binomial_tail(wrong, int(good.sum()), share) > error / tests:
                     break
                 if right - wrong > best:
                     cutoff, best = CUTOFFS[i], right - wrong
-            rows.append((name, rule, cutoff))
-    return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
+            cutoffs.append(cutoff)
+        return pd.DataFrame({"stratum": part.stratum.iloc[:1].to_list(), "cutoffs": [cutoffs]})
+
+    ship_code()
+    return (histogram.join(enough, F.col("stratum").eqNullSafe(F.col("of")), "left_semi")
+            .groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs array<double>"))
+
+
+def with_cutoffs(df: DataFrame, stratum: str, cutoffs: DataFrame, name: str) -> DataFrame:
+    """``df`` and, as its last column ``name``, the cutoffs of each row's stratum; null where none are proven."""
+    of = f"{name}_of"
+    # each stratum in the table has a thousand good labels or more, so it is small beside the labels
+    table = F.broadcast(cutoffs.select(F.col("stratum").alias(of), F.col("cutoffs").alias(name)))
+    return df.join(table, F.col(stratum).cast("string").eqNullSafe(F.col(of)), "left").drop(of)
 
 
 def labelled_documents(counts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -150,16 +161,12 @@ def labelled_documents(counts: DataFrame, labels: DataFrame) -> DataFrame:
     return passed.join(marks, F.col("key") == F.col("of")).select("stratum", "quality", *COUNTS)
 
 
-def kept(cutoffs: pd.DataFrame):
+def kept(cutoffs: str):
     """The verdict as a column over measured documents: neither a fixed rule nor a cutoff rejects the row."""
     verdict = ~base_failed(F.col("n_words"), F.col("n_repeat_words"))
-    own = [s for s in cutoffs.stratum.unique() if s != OTHERS]
-    stratum = F.when(F.col("stratum").isin(own), F.col("stratum")).otherwise(OTHERS)
-    for rule in RULES:
-        chosen = cutoffs[cutoffs.rule == rule]
-        table = F.create_map(*[F.lit(x) for pair in zip(chosen.stratum, map(float, chosen.cutoff)) for x in pair])
+    for i, rule in enumerate(RULES):
         above, below = _share(rule, F.col)
-        verdict &= above <= below * table[stratum]
+        verdict &= above <= below * F.coalesce(F.col(cutoffs)[i], F.lit(1.0))
     return verdict
 
 
@@ -168,29 +175,28 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     counts = written(measured(documents(spark, root), "doc_id", "lang", "text"), "quality-counts")
     cutoffs = choose_cutoffs(labelled_documents(counts, read_table(spark, root, "labels")))
     failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
-    return counts.select(F.col("key").alias("doc_id"), *COUNTS[:5], failed.alias("base_failed"), kept(cutoffs).alias("kept"))
+    return with_cutoffs(counts, "stratum", cutoffs, "cutoffs").select(
+        F.col("key").alias("doc_id"), *COUNTS[:5], failed.alias("base_failed"), kept("cutoffs").alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     cutoffs = choose_cutoffs(labelled_documents(measured(docs, key, stratum, text), labels))
-    table = {(s, r): c for s, r, c in cutoffs.itertuples(index=False)}
-    own = {s for s, _ in table}
     columns = docs.columns
 
-    def passes(stratum_: str | None, value: bytes) -> bool:
+    def passes(cutoffs: list[float] | None, value: bytes) -> bool:
         counts = dict(zip(COUNTS, measure(value)))
         if base_failed(counts["n_words"], counts["n_repeat_words"]):
             return False
-        group = stratum_ if stratum_ in own else OTHERS
-        shares = ((_share(rule, counts.__getitem__), table[group, rule]) for rule in RULES)
-        return all(above <= below * cutoff for (above, below), cutoff in shares)
+        shares = (_share(rule, counts.__getitem__) for rule in RULES)
+        return cutoffs is None or all(above <= below * cutoff for (above, below), cutoff in zip(shares, cutoffs))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            strata = batch.column(columns.index(stratum)).cast(pa.string()).to_pylist()
-            texts = utf8(batch.column(columns.index(text)))
-            yield batch.filter(pa.array([passes(s, t) for s, t in zip(strata, texts)], pa.bool_()))
+            own = batch.column(len(columns)).to_pylist()
+            good = pa.array([passes(c, t) for c, t in zip(own, utf8(batch.column(columns.index(text))))], pa.bool_())
+            yield batch.select(range(len(columns))).filter(good)
 
     bound_batches(docs.sparkSession)
-    return docs.mapInArrow(select, docs.schema)
+    free = max(columns, key=len) + "_cutoffs"  # longer than every other name
+    return with_cutoffs(docs, stratum, cutoffs, free).mapInArrow(select, docs.schema)

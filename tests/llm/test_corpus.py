@@ -162,6 +162,17 @@ def test_cutoffs_reject_bad_and_keep_good(spark):
     assert quality.binomial_tail(2, 10, 0.3) == pytest.approx(0.3828, abs=1e-4)
 
 
+def test_strata_without_labels_keep_what_others_reject(spark):
+    random = np.random.default_rng(5)
+    words = np.array([f"{a}{b}" for a in PROSE.split() for b in PROSE.split()])
+    good = [" ".join(random.choice(words, 80)) for _ in range(1700)]
+    marked = [t.replace(" ", "### ") for t in good[:100]]
+    rows = [*((t, None) for t in good + marked), *((t, "xx") for t in marked)]  # only those without a language have labels
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 1700)) for i in range(1800)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {*range(1700), *range(1800, 1900)}
+
+
 # ------------------------------------------------------------------ chunks
 
 
