@@ -17,6 +17,7 @@ from rivulet.functions import coerce as C
 from rivulet.functions.json import get_text, json_kind, parse_object
 from rivulet.operators import changes as CH
 from rivulet.operators import rows as R
+from rivulet.operators.sync import sync
 from rivulet.session import ensure_utc, new_target, read_table
 from rivulet.sources import files as FS
 
@@ -110,23 +111,33 @@ def csv_records(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     return data.select("file_name", "line_no", m.alias("cells"))
 
 
-def installs(spark: SparkSession, root: str) -> DataFrame:
-    """One install row per (device, event time); the greatest file, then line, wins."""
+INSTALL_KEYS, INSTALL_ORDER = ["device_id", "event_time"], ["file_name", "line_no"]
+
+
+def install_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lines of all install reports that have a device and an event time."""
     rec = csv_records(export_lines(spark, root))
     cols = []
     for c in INSTALL_COLUMNS:
         cell = F.element_at("cells", F.lit(c))
         cols.append((C.to_timestamp_any(cell) if c in INSTALL_TIMES else cell).alias(c))
-    rows = rec.select(*cols, "file_name", "line_no").where(
-        F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
-    return CH.latest_per_key(rows, ["device_id", "event_time"], ["file_name", "line_no"]).select(*INSTALL_COLUMNS)
+    return rec.select(*cols, "file_name", "line_no").where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+
+
+def installs(spark: SparkSession, root: str) -> DataFrame:
+    """One install row per (device, event time); the greatest file, then line, wins."""
+    return CH.latest_per_key(install_rows(spark, root), INSTALL_KEYS, INSTALL_ORDER).select(*INSTALL_COLUMNS)
 
 
-def install_reports_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Installs upserted by device and event time, written to Parquet."""
-    target = new_target(spark, "installs")
-    installs(spark, root).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def install_reports_sync(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Installs upserted by device and event time.
+
+    An existing ``target`` is brought up to date with the installs from one day before its cursor on, as reports
+    restate the last day.
+    """
+    target = target or new_target(spark, "installs")
+    return sync(install_rows(spark, root), target, INSTALL_KEYS, INSTALL_ORDER, "event_time",
+                lookback=dt.timedelta(days=1)).select(*INSTALL_COLUMNS)
 
 
 def activity_union(spark: SparkSession, root: str) -> DataFrame:

@@ -13,31 +13,47 @@ from pyspark.sql import functions as F
 from rivulet.functions import coerce as C
 from rivulet.operators import changes as CH
 from rivulet.operators import rows as R
+from rivulet.operators.sync import sync
 from rivulet.session import ensure_utc, new_target, read_table
 
 MESSAGE_COLS = ["team_id", "channel_id", "message_id", "reply_to_id", "created_at", "last_modified_at",
                 "from_user", "body_type", "body"]
 
 
-def current_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version per (channel, message); messages whose last version is a delete are absent."""
+MESSAGE_KEYS = ["channel_id", "message_id"]
+
+
+def message_versions(spark: SparkSession, root: str) -> DataFrame:
+    """All versions read, with ``_at`` (when it was modified) and ``is_delete``."""
     ensure_utc(spark)
-    m = read_table(spark, root, "chat_messages")
-    m = m.withColumn("_at", C.to_timestamp_iso_z(F.col("last_modified_at")))
+    m = read_table(spark, root, "chat_messages").withColumn("_at", C.to_timestamp_iso_z(F.col("last_modified_at")))
     ups, dels = CH.split_soft_deletes(m, F.col("deleted_at").isNotNull() | F.col("removed").isNotNull())
-    cur = CH.cdc_latest_with_deletes(ups, dels, ["channel_id", "message_id"], ["_at"], ["body"])
+    return ups.withColumn(CH.IS_DELETE, F.lit(False)).unionByName(dels.withColumn(CH.IS_DELETE, F.lit(True)), allowMissingColumns=True)
+
+
+def current_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version per (channel, message); messages whose last version is a delete are absent."""
+    return _typed(CH.latest_per_key(message_versions(spark, root), MESSAGE_KEYS, ["_at", CH.IS_DELETE, "body"]))
+
+
+def _typed(state: DataFrame) -> DataFrame:
+    cur = state.where(~F.col(CH.IS_DELETE))
     return cur.select("team_id", "channel_id", "message_id", "reply_to_id",
                       C.to_timestamp_iso_z(F.col("created_at")).alias("created_at"),
                       F.col("_at").alias("last_modified_at"), "from_user", "body_type", "body")
 
 
-def chat_messages_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Current messages and replies, written as two tables (``kind=message`` and ``kind=reply``)."""
-    cur = current_messages(spark, root)
+def chat_messages_sync(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Current messages and replies, written as two tables (``kind=message`` and ``kind=reply``).
+
+    An existing ``target`` is brought up to date: each channel is read from its own cursor on. Tombstones stay in the
+    state behind the two tables, so that an older version read late can't bring a deleted message back.
+    """
+    target = target or new_target(spark, "chat_messages")
+    state = sync(message_versions(spark, root), f"{target}/state", MESSAGE_KEYS, ["_at", CH.IS_DELETE, "body"], "_at", ["channel_id"])
     kind = F.when(F.col("reply_to_id").isNull(), "message").otherwise("reply")
-    target = new_target(spark, "chat_messages")
-    cur.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(target)
-    return spark.read.parquet(target).select(*MESSAGE_COLS)
+    _typed(state).withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{target}/current")
+    return spark.read.parquet(f"{target}/current").select(*MESSAGE_COLS)
 
 
 def channel_activity(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

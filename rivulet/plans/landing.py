@@ -25,6 +25,7 @@ from rivulet.functions.conform import conform
 from rivulet.functions.json import get_text, get_variant, parse_object
 from rivulet.operators import changes as CH
 from rivulet.operators.sequence import carry_forward
+from rivulet.operators.sync import replay_runs, sync
 from rivulet.session import ensure_utc, new_target, read_table
 
 
@@ -125,8 +126,8 @@ def users_typed(valid: DataFrame) -> DataFrame:
         "payload", "read_batch")
 
 
-def orders_typed(valid: DataFrame) -> DataFrame:
-    """Orders change or tombstone rows; amount from a number or numeric text."""
+def orders_typed(valid: DataFrame, *more: str) -> DataFrame:
+    """Orders change or tombstone rows; amount from a number or numeric text. Columns in ``more`` are kept."""
     v = parse_object(F.col("payload"))
     return valid.select(
         F.col("record_key").alias("order_id"),
@@ -135,7 +136,7 @@ def orders_typed(valid: DataFrame) -> DataFrame:
         get_text(v, ["status"]).alias("status"),
         F.col("cursor_at").alias("updated_at"),
         (F.col("feed") == "deletes").alias("is_delete"),
-        "payload", "read_batch")
+        "payload", "read_batch", *more)
 
 
 def metrics_typed(valid: DataFrame) -> DataFrame:
@@ -316,24 +317,50 @@ def _sync_one(records: DataFrame, name: str, mode: str, keys: list[str] | None,
 
 # ----------------------------------------------------------------- query entry points
 
-def _sync_to_parquet(spark: SparkSession, root: str, job: str, build) -> DataFrame:
+def _quarantine(records: DataFrame, target: str) -> None:
+    """Write the rows that can't be synced aside, with the reason."""
+    split_valid(records)[1].write.mode("overwrite").parquet(os.path.join(target, "_quarantine"))
+
+
+def _sync_to_parquet(spark: SparkSession, root: str, table: str, feed: str | None, build) -> DataFrame:
     ensure_utc(spark)
-    records = landed(spark, root)
-    target = new_target(spark, job)
-    _, quarantined = split_valid(records)
-    quarantined.write.mode("overwrite").parquet(os.path.join(target, "_quarantine"))
+    records = table_rows(landed(spark, root), table, feed)
+    target = new_target(spark, table)
+    _quarantine(records, target)
     return _write(build(records), os.path.join(target, "table"))
 
 
 def ingest_cdc_users(spark: SparkSession, root: str) -> DataFrame:
     """Type 1 sync of the users table, written to Parquet."""
-    return _sync_to_parquet(spark, root, "users", users_current)
+    return _sync_to_parquet(spark, root, "users", "changes", users_current)
+
 
+def ingest_cdc_orders_with_deletes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Type 1 sync of orders from changes and tombstones.
 
-def ingest_cdc_orders_with_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Type 1 sync of orders. The written state keeps tombstones, so that a late, older upsert cannot revive an order."""
-    state = _sync_to_parquet(spark, root, "orders", lambda records: orders_current(records, keep_tombstones=True))
-    return state.where("not is_delete").drop("is_delete")
+    An existing ``target`` is brought up to date; each of the two feeds is read from a week before its own cursor on, as
+    records arrive up to a week late. The written state keeps tombstones, so that a late, older upsert can't revive an order.
+    """
+    ensure_utc(spark)
+    records = table_rows(landed(spark, root), "orders")
+    target = target or new_target(spark, "orders")
+    _quarantine(records, target)
+    typed = orders_typed(split_valid(records)[0], "feed")
+    state = sync(typed, target, ["order_id"], ["updated_at", "is_delete", "payload"], "updated_at", ["feed"], dt.timedelta(days=7))
+    return state.where("not is_delete").select(*ORDER_COLS)
+
+
+def incremental_sync_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What a daily sync of each source table would have read and missed, resuming with a lookback of one day.
+
+    The cursors stored between the runs are written as a table of their own.
+    """
+    ensure_utc(spark)
+    target = new_target(spark, "sync_runs")
+    replay_runs(landed(spark, root), "source_table", "cursor_at", "fetched_at", dt.timedelta(days=1)).write.parquet(f"{target}/runs")
+    runs = spark.read.parquet(f"{target}/runs")
+    runs.select("source_table", "run_at", F.col("cursor_after").alias("cursor")).write.parquet(f"{target}/cursors")
+    return runs
 
 
 def orders_user_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -365,12 +392,12 @@ def attach_user_as_of(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def ingest_cdc_metrics_history(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of metrics, written to Parquet."""
-    return _sync_to_parquet(spark, root, "metrics_history", metrics_history)
+    return _sync_to_parquet(spark, root, "metrics", None, metrics_history)
 
 
 def ingest_orders_history_with_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of orders with deletes, written to Parquet."""
-    return _sync_to_parquet(spark, root, "orders_history", orders_history)
+    return _sync_to_parquet(spark, root, "orders", None, orders_history)
 
 
 def ingest_all_tables(spark: SparkSession, root: str,
@@ -456,6 +483,25 @@ SELECT record_key AS user_id, payload->>'$.email' AS email, payload->>'$.display
 FROM r WHERE rn = 1
 """
 
+DAILY_RUNS_SQL = """
+WITH r AS (
+  SELECT source_table, cursor_at, fetched_at, date_trunc('day', fetched_at) + INTERVAL 1 DAY AS landed
+  FROM change_records WHERE cursor_at IS NOT NULL
+), reached AS (
+  SELECT d.source_table, d.landed AS run_at, max(r.cursor_at) AS cursor_after
+  FROM (SELECT DISTINCT source_table, landed FROM r) d
+  LEFT JOIN r ON r.source_table = d.source_table AND r.fetched_at < d.landed AND r.cursor_at <= d.landed
+  GROUP BY ALL
+), runs AS (
+  SELECT source_table, run_at, lag(cursor_after) OVER (PARTITION BY source_table ORDER BY run_at) AS cursor_before, cursor_after
+  FROM reached
+)
+SELECT runs.source_table, run_at, cursor_before, cursor_after,
+       count(*) FILTER (WHERE cursor_at <= run_at AND (cursor_before IS NULL OR cursor_at > cursor_before - INTERVAL 1 DAY)) AS rows_read,
+       count(*) FILTER (WHERE landed = run_at AND cursor_at <= cursor_before - INTERVAL 1 DAY) AS rows_missed
+FROM runs JOIN r ON r.source_table = runs.source_table AND r.fetched_at < run_at
+GROUP BY ALL
+"""
 CURRENT_ORDERS_SQL = f"""
 WITH v AS (
   SELECT record_key, cursor_at, payload, feed = 'deletes' AS is_delete FROM change_records

@@ -77,51 +77,57 @@ def keyed_upsert(stream: DataFrame, target: str, checkpoint: str, keys: list[str
                  sides: Sides | None = None, available_now: bool = True) -> StreamingQuery:
     """Type 1 table kept across micro-batches: the greatest ``order`` per key wins, or what ``pick`` chooses.
 
-    Each batch is reduced to one row per key, combined with the previous
-    version and reduced again, so batch order and late rows do not change the
-    result. Tombstones stay in the table (hidden on read by
-    :func:`read_upserted`) so an older, late upsert cannot revive a key.
+    Each batch is reduced to one row per key and merged into the buckets of its keys, so batch order and late rows do
+    not change the result. Tombstones stay in the table (hidden on read by :func:`read_upserted`) so an older, late
+    upsert cannot revive a key. Rows with a null key are not supported.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_sides(batch, batch_id, sides)
-        rows = prepare(batch) if prepare else batch
-        spark = rows.sparkSession
-        reduced = pick(rows, keys, order)
-        prev = tables.read_version(spark, target, below=batch_id)
-        merged = reduced if prev is None else pick(prev.unionByName(reduced), keys, order)
-        merged.write.mode("overwrite").parquet(tables.version_path(target, batch_id))
+        tables.merge(prepare(batch) if prepare else batch, target, batch_id, keys, lambda rows: pick(rows, keys, order))
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def read_upserted(spark, target: str, is_delete: str | None = None) -> DataFrame:
+def read_upserted(spark, target: str, keys: list[str], order: list[str], is_delete: str | None = None,
+                  pick: Callable[[DataFrame, list[str], list[str]], DataFrame] = CH.latest_per_key) -> DataFrame:
     """Current rows of a table kept by :func:`keyed_upsert` (tombstones hidden)."""
-    df = tables.read_current(spark, target)
+    df = tables.read_merged(spark, target, lambda rows: pick(rows, keys, order))
     return df.where(~F.col(is_delete)).drop(is_delete) if is_delete else df
 
 
+#: Number of the run that computed a key's history.
+_RUN = "_run"
+
+
+def _newest_run(keys: list[str]) -> tables.Combine:
+    """Of each key only the rows of the last run that computed it."""
+    return lambda rows: rows.join(rows.groupBy(*keys).agg(F.max(_RUN).alias(_RUN)), [*keys, _RUN], "left_semi")
+
+
 def keyed_history(stream: DataFrame, log_root: str, target: str, checkpoint: str, keys: list[str],
                   history: Callable[[DataFrame], DataFrame],
                   prepare: Callable[[DataFrame], DataFrame] | None = None,
                   sides: Sides | None = None, available_now: bool = True) -> StreamingQuery:
     """Type 2 table kept across micro-batches, correct under late changes.
 
-    Each batch appends its rows to an uncollapsed change log (one version per
-    batch), then recomputes the history of only the keys it touched from the
-    whole log of those keys, and replaces them in the previous history.
+    Each batch adds its rows to an uncollapsed change log. The history of the keys it touched is then recomputed from
+    the log's buckets that hold them, and replaces what the table had of these keys; see :func:`read_history`.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_sides(batch, batch_id, sides)
         rows = prepare(batch) if prepare else batch
-        spark = rows.sparkSession
-        rows.write.mode("overwrite").parquet(tables.version_path(log_root, batch_id))
-        log = tables.read_log(spark, log_root, upto=batch_id)
-        touched = spark.read.parquet(tables.version_path(log_root, batch_id)).select(*keys).distinct()
-        fresh = history(log.join(touched, on=keys, how="left_semi"))
-        prev = tables.read_version(spark, target, below=batch_id)
-        out = fresh if prev is None else prev.join(touched, on=keys, how="left_anti").unionByName(fresh)
-        out.write.mode("overwrite").parquet(tables.version_path(target, batch_id))
+        tables.merge(rows, log_root, batch_id, keys, lambda log: log)
+        touched = rows.select(*keys).distinct()
+        buckets = [r[0] for r in touched.select(tables.bucket_of(keys)).distinct().collect()]
+        log = tables.read_merged(rows.sparkSession, log_root, lambda log: log, batch_id + 1, buckets)
+        fresh = history(log.join(touched, on=keys, how="left_semi")).withColumn(_RUN, F.lit(batch_id).cast("long"))
+        tables.merge(fresh, target, batch_id, keys, _newest_run(keys))
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
+
+
+def read_history(spark, target: str, keys: list[str]) -> DataFrame:
+    """The versions in a table kept by :func:`keyed_history`."""
+    return tables.read_merged(spark, target, _newest_run(keys)).drop(_RUN)

@@ -41,7 +41,7 @@ def test_upsert_survives_restart_and_equals_batch(spark):
     for chunk in (second[:40], second[40:]):
         land(spark, landing, chunk)
     start().awaitTermination()
-    streamed = jobs.read_upserted(spark, target, "is_delete")
+    streamed = jobs.read_upserted(spark, target, ["k"], ["seq", "is_delete", "payload"], "is_delete")
     everything = spark.createDataFrame(first + second, SCHEMA)
     ups, dels = everything.where(~F.col("is_delete")), everything.where(F.col("is_delete"))
     batch = CH.cdc_latest_with_deletes(ups.drop("is_delete"), dels.drop("is_delete"), ["k"], ["seq"], ["payload"])
@@ -62,6 +62,35 @@ def test_history_recomputes_touched_keys(spark):
 
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     jobs.keyed_history(stream, log, target, ckpt, ["k"], history).awaitTermination()
-    streamed = tables.read_current(spark, target)
+    streamed = jobs.read_history(spark, target, ["k"])
     batch = history(spark.createDataFrame(all_rows, SCHEMA))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def parts(root: str, version: int) -> set[str]:
+    return {name for name in os.listdir(tables.version_path(root, version)) if name.startswith("_part=")}
+
+
+def test_a_run_writes_only_its_own_buckets(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    newest = lambda df: CH.latest_per_key(df, ["k"], ["at"])
+    put = lambda run, rows: tables.merge(spark.createDataFrame(rows, "k string, at int, v string"), root, run, ["k"], newest)
+    read = lambda **of: {(r.k, r.at, r.v) for r in tables.read_merged(spark, root, newest, **of).collect()}
+    put(0, [(f"k{i}", 0, "old") for i in range(100)])
+    first = parts(root, 0)
+    assert len(first) == tables.BUCKETS
+    for run in range(1, 12):
+        put(run, [("k7", run, "new"), ("k7", run - 1, "late")])
+        assert len(parts(root, run)) == 1
+    expected = {(f"k{i}", 0, "old") for i in range(100) if i != 7} | {("k7", 11, "new")}
+    assert read() == expected
+    put(11, [("k7", 11, "new"), ("k7", 10, "late")])  # a replay
+    assert read() == expected
+    assert read(below=11) == expected - {("k7", 11, "new")} | {("k7", 10, "new")}
+    assert len(parts(root, 0)) == tables.BUCKETS - 1 and parts(root, 3) == set()  # merged into a later part
+
+
+def test_a_table_without_rows_keeps_its_columns(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    tables.merge(spark.createDataFrame([], "k string, v int"), root, 0, ["k"], lambda df: df)
+    assert tables.read_merged(spark, root, lambda df: df).columns == ["k", "v"]
