@@ -34,41 +34,48 @@ def inherit_from_parent(child: DataFrame, parent: DataFrame, on: Column | list[s
     return j
 
 
-def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str, name: str,
-                      checkpoint_every: int = 8) -> DataFrame:
+def _stored(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str, name: str) -> DataFrame:
     """Every node reachable from a root with its parent, depth and path.
 
-    Roots have a null or empty parent, depth 0 and parent ``''``; the path is
-    ``/`` followed by the names from the root down. One join per level until a
-    level is empty, so the number of jobs is the depth; every
-    ``checkpoint_every`` levels the current level is checkpointed to keep the
-    plan short. Nodes on a cycle have no root above them and are not reached;
-    if repeated ids make a path revisit a node, the walk stops once a path is
-    longer than the number of rows, since every further level would repeat.
+    Roots have a null or empty parent, depth 0 and parent ``''``; the path is ``/`` followed by the names from the root
+    down. Each node knows an ancestor and the path to it. A round joins it to what that ancestor knows, which doubles the
+    distance, so a tree of depth 1,000 takes ten rounds. Nodes on a cycle have no root above them and are not reached.
+    If repeated ids make a path revisit a node, paths longer than the number of rows are left out.
+    """
+    parent = F.nullif(F.col(parent_id), F.lit(""))
+    state = nodes.select(F.col(node_id).alias("_id"), F.coalesce(parent, F.lit("")).alias("_parent"), parent.alias("_up"),
+                         F.when(parent.isNull(), 0).otherwise(1).alias("depth"), F.concat(F.lit("/"), F.coalesce(name, F.lit(""))).alias("path"))
+    state, found, before = _stored(state), F.col("_up").isNull(), -1
+    longest, done = state.count(), state.where(found).count()
+    while done != before:
+        above = state.select(F.col("_id").alias("_up"), F.col("_up").alias("_next"), F.col("depth").alias("_more"), F.col("path").alias("_above"))
+        moved = state.where(~found).join(above, "_up").select(
+            "_id", "_parent", F.col("_next").alias("_up"), (F.col("depth") + F.col("_more")).alias("depth"), F.concat("_above", "path").alias("path"))
+        state = _stored(state.where(found).unionByName(moved.where(F.col("depth") <= longest)))
+        before, done = done, state.where(found).count()
+    return state.where(found).select(F.col("_id").alias(node_id), F.col("_parent").alias(parent_id), "depth", "path")
+
+
+def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """All pages that are read when links are followed: (start, page, position), the start itself at position 0.
+
+    ``starts`` has the column ``start``, ``links`` page and next, one row per page. A chain ends at a page without a link,
+    or at one that it has read before. Each round also joins the links to one another, so that they reach twice as far:
+    a chain of 1,000 pages takes ten rounds.
     """
-    n = nodes.select(F.col(node_id).alias("_id"), F.col(parent_id).alias("_parent"),
-                     F.col(name).alias("_name"))
-    level = (n.where(F.col("_parent").isNull() | (F.col("_parent") == ""))
-             .select("_id", F.lit("").alias("_parent"), F.lit(0).alias("depth"),
-                     F.concat(F.lit("/"), F.col("_name")).alias("path")))
-    out = level
-    children = n.where(F.col("_parent").isNotNull() & (F.col("_parent") != ""))
-    longest = n.count()
-    d = 0
-    while d < longest:
-        d += 1
-        nxt = children.join(level.select(F.col("_id").alias("_parent"), F.col("path").alias("_pp")),
-                            on="_parent", how="inner")
-        nxt = nxt.select("_id", "_parent", F.lit(d).alias("depth"),
-                         F.concat_ws("/", "_pp", "_name").alias("path"))
-        if nxt.isEmpty():
-            break
-        if d % checkpoint_every == 0:
-            shared_dir(nxt.sparkSession)
-            nxt = nxt.checkpoint()
-        out = out.unionByName(nxt)
-        level = nxt
-    return out.select(F.col("_id").alias(node_id), F.col("_parent").alias(parent_id), "depth", "path")
+    reached = _stored(starts.select("start", F.col("start").alias("page"), F.lit(0).cast("long").alias("position")).distinct())
+    jumps, step, size, before = links.where(F.col("next").isNotNull()).select("page", "next"), 1, reached.count(), -1
+    while size != before:
+        further = reached.join(jumps, "page").select("start", F.col("next").alias("page"), (F.col("position") + step).alias("position"))
+        reached = _stored(reached.unionByName(further).groupBy("start", "page").agg(F.min("position").alias("position")))
+        jumps = _stored(jumps.join(jumps.select(F.col("page").alias("next"), F.col("next").alias("_after")), "next").select("page", F.col("_after").alias("next")))
+        step, before, size = step * 2, size, reached.count()
+    return reached
 
 
 def overlapping_intervals(frames: DataFrame, group: str, ident: str, start: str, end: str,

@@ -204,6 +204,55 @@ def traffic_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("events").cast("bigint"), "engaged_sessions")
 
 
+#: Steps of each journey by event name.
+JOURNEYS = {
+    "purchase": (("Page Viewed", "page_view"), ("Add To Cart",), ("Checkout Started",), ("Purchase",)),
+    "checkout": (("Checkout Started",), ("Purchase",)),
+}
+
+
+def journey_steps(ev: DataFrame, steps: tuple[tuple[str, ...], ...], who: str) -> DataFrame:
+    """Distinct values of ``who`` per date and step, for events that follow all steps before theirs.
+
+    Of each user or session the earliest event that completes a step is all that the next step needs to know, so a
+    round per step suffices and nobody's events are gathered or sorted.
+    """
+    at = F.struct("event_time", "insert_id")
+    counted, passed = None, ev.where(F.col(who).isNotNull() & F.col("event").isin(*steps[0]))
+    for step, _ in enumerate(steps, 1):
+        daily = passed.groupBy("date").agg(F.count_distinct(who).alias("passed")).withColumn("step", F.lit(step))
+        counted = daily if counted is None else counted.unionByName(daily)
+        if step < len(steps):
+            reached = passed.groupBy(who).agg(F.min(at).alias("reached"))
+            passed = ev.where(F.col("event").isin(*steps[step])).join(reached, who).where(at > F.col("reached")).drop("reached")
+    return counted
+
+
+def shopping_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Daily steps of the purchase and checkout journeys, with the users and sessions that came all the way."""
+    names = {name for steps in JOURNEYS.values() for step in steps for name in step}
+    target = new_target(spark, "journey_events")
+    events(spark, root).where(F.col("event").isin(*names) & F.col("event_time").isNotNull()).select(
+        "insert_id", "event", "event_time", _day("event_time").alias("date"), "distinct_id", "session_id").write.parquet(target)
+    return journeys(spark.read.parquet(target))
+
+
+def journeys(ev: DataFrame) -> DataFrame:
+    """Per journey, date and step with events: all of its events, and the users and sessions whose event follows the steps before.
+
+    Events are in order by time, then by insert id. Users and sessions that are null aren't counted.
+    """
+    reports = []
+    for journey, steps in JOURNEYS.items():
+        number = F.coalesce(*[F.when(F.col("event").isin(*names), step) for step, names in enumerate(steps, 1)])
+        report = ev.withColumn("step", number).where("step is not null").groupBy("date", "step").agg(F.count(F.lit(1)).alias("event_count"))
+        for who, name in (("distinct_id", "active_users"), ("session_id", "sessions")):
+            report = report.join(journey_steps(ev, steps, who).withColumnRenamed("passed", name), ["date", "step"], "left")
+        reports.append(report.select(F.lit(journey).alias("journey"), "date", "step", "event_count",
+                                     F.coalesce("active_users", F.lit(0)).alias("active_users"), F.coalesce("sessions", F.lit(0)).alias("sessions")))
+    return reports[0].unionByName(reports[1])
+
+
 def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
     """Events and approximate distinct users per day and country (HyperLogLog++, 1% error)."""
     ev = events(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import coerce as C
 from rivulet.functions.json import get_json, get_text, get_variant, json_kind, parse_object
+from rivulet.functions.jsontext import path_catalog
 from rivulet.operators import changes as CH
 from rivulet.operators import incremental as INC
 from rivulet.operators import quality as Q
@@ -34,6 +36,19 @@ DECLARED_PATHS = {
 }
 
 
+#: Landed JSON: table, its groups, the text and when it was read.
+JSON_TABLES = (("change_records", "source_table", "payload", "fetched_at"), ("api_pages", "endpoint", "body", "fetched_at"),
+               ("clinical_exports", "resource_type", "resource", "exported_at"), ("service_pages", "service", "body", "fetched_at"))
+
+
+def json_schema_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of all landed JSON at every depth: its types, in how many documents it occurs and since when."""
+    ensure_utc(spark)
+    texts = [read_table(spark, root, table).select(F.lit(table).alias("source"), F.col(group).alias("group_name"), F.col(text).alias("text"), F.col(at).alias("at"))
+             for table, group, text, at in JSON_TABLES]
+    return path_catalog(functools.reduce(DataFrame.unionByName, texts), ["source", "group_name"], "text", "at")
+
+
 def cursor_range(spark: SparkSession, root: str) -> DataFrame:
     """Change rows with ``2024-02-01 < cursor_at <= 2024-02-15``."""
     ensure_utc(spark)

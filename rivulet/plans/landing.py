@@ -13,6 +13,7 @@ quarantined (written aside with their table), never silently dropped.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 from dataclasses import dataclass, field
 
@@ -315,6 +316,52 @@ def _sync_one(records: DataFrame, name: str, mode: str, keys: list[str] | None,
     return CH.cdc_history_with_deletes(ups, dels, key_cols, seq, values, ["payload"])
 
 
+def override_rows(records: DataFrame, table: str, override: TableOverride) -> tuple[DataFrame, DataFrame]:
+    """``(target rows, quarantined rows)`` of one table's changes, by the mode and key that the override names.
+
+    Target rows keep the payload as landed: record_key, payload, valid_from, valid_to. An overridden key is read from the
+    payload; rows without it are quarantined.
+    """
+    valid, rejected = split_valid(table_rows(records, table, "changes"))
+    v = parse_object(F.col("payload"))
+    keyed = valid.withColumn("record_key", get_text(v, override.keys)) if override.keys else valid
+    rejected = rejected.unionByName(keyed.where("record_key is null").withColumn("reason", F.lit("null_key")))
+    rows = keyed.where("record_key is not null").select("record_key", "payload", F.col("cursor_at").alias("valid_from"))
+    mode, never = _mode(table, override.mode, DESCRIPTORS[table].mode), F.lit(None).cast("timestamp").alias("valid_to")
+    if mode == "append":
+        return rows.select("*", never), rejected
+    if mode != "scd2":
+        return CH.latest_per_key(rows, ["record_key"], ["valid_from", "payload"]).select("*", never), rejected
+    fields = [f.name for f in DESCRIPTORS[table].schema if f.name not in (KEY_FIELDS[table], DESCRIPTORS[table].cursor_field)]
+    # of one instant only the greatest payload counts, so a version's own row is found again by its start
+    counted = rows.groupBy("record_key", "valid_from").agg(F.max("payload").alias("payload"))
+    typed = counted.select("record_key", "valid_from", *[get_text(v, [name]).alias(name) for name in fields]).withColumnRenamed("valid_from", "at")
+    versions = CH.cdc_history(typed, ["record_key"], "at", fields).select("record_key", "valid_from", "valid_to")
+    return counted.join(versions, ["record_key", "valid_from"]).select("record_key", "payload", "valid_from", "valid_to"), rejected
+
+
+#: Settings of a pipeline that replace what the source declares.
+TABLE_SETTINGS = {
+    "users": TableOverride(mode="SCD_TYPE_2"),
+    "metrics": TableOverride(mode="SCD_TYPE_1", keys=["host"]),
+    "orders": TableOverride(mode="APPEND_ONLY"),
+}
+
+
+def ingest_with_table_settings(spark: SparkSession, root: str, settings: dict[str, TableOverride] | None = None) -> DataFrame:
+    """One run over all tables where the pipeline's settings go before the modes and keys that the source declares.
+
+    Writes a target per table and the quarantined rows by source table; returns all targets as one.
+    """
+    ensure_utc(spark)
+    settings, target, tables = TABLE_SETTINGS if settings is None else settings, new_target(spark, "table_settings"), []
+    for table in DESCRIPTORS:
+        rows, rejected = override_rows(landed(spark, root), table, settings.get(table, TableOverride()))
+        rejected.write.parquet(f"{target}/_quarantine/source={table}")
+        tables.append(_write(rows, f"{target}/{table}").select(F.lit(table).alias("table_name"), "*"))
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
 # ----------------------------------------------------------------- query entry points
 
 def _quarantine(records: DataFrame, target: str) -> None:

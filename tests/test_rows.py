@@ -162,10 +162,10 @@ def test_explode_children_carries_parent_and_position(spark):
 def test_flatten_hierarchy_deep_chain_and_repeated_ids(spark):
     from rivulet.operators.relate import flatten_hierarchy
 
-    # made-up chain deeper than the checkpoint interval, plus a repeated id that would loop
+    # made-up chain, plus a repeated id that would loop
     chain = [("n0", None, "n0")] + [(f"n{i}", f"n{i - 1}", f"n{i}") for i in range(1, 20)]
     df = spark.createDataFrame(chain, "id string, parent string, name string")
-    got = {r.id: (r.depth, r.path) for r in flatten_hierarchy(df, "id", "parent", "name", checkpoint_every=4).collect()}
+    got = {r.id: (r.depth, r.path) for r in flatten_hierarchy(df, "id", "parent", "name").collect()}
     assert got["n19"] == (19, "/" + "/".join(f"n{i}" for i in range(20)))
     assert len(got) == 20
     looped = spark.createDataFrame([("r", "", "r"), ("a", "r", "a"), ("b", "a", "b"), ("a", "b", "a2")],
