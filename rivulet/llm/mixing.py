@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.text import WORD, documents, written
+from rivulet.llm.text import WORD, documents, free_names, written
 
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (3, 1, 2)
@@ -119,11 +119,14 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken.
+
+    Nulls, repeated rows and empty tables are treated as in ``mix``. All columns are kept, whatever their names.
+    """
     _, limits = mix(docs, "doc_id", "text", "source")
-    bounds = limits.select(F.col("source").alias("_of"), F.col("copies").alias("_copies"),
-                           F.col("threshold").alias("_threshold"))
-    taken = F.col("_copies") + F.when(place("doc_id", "text") < F.col("_threshold"), 1).otherwise(0)
-    joined = docs.join(bounds, F.col("source").eqNullSafe(F.col("_of")))
-    repeated = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
+    of, copies, threshold, copy = free_names(docs, "of", "copies", "threshold", "copy")
+    bounds = limits.select(F.col("source").alias(of), F.col("copies").alias(copies), F.col("threshold").alias(threshold))
+    taken = F.col(copies) + F.when(place("doc_id", "text") < F.col(threshold), 1).otherwise(0)
+    joined = docs.join(bounds, F.col("source").eqNullSafe(F.col(of)))
+    repeated = joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
     return repeated.select(*[F.col(f"`{name}`") for name in docs.columns])

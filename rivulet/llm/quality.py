@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.text import bound_batches, documents, utf8, written
+from rivulet.llm.text import bound_batches, documents, free_names, utf8, written
 from rivulet.session import read_table, ship_code
 
 SYMBOLS = b"#*$%&|<>"
@@ -180,9 +180,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
-    cutoffs = choose_cutoffs(labelled_documents(measured(docs, key, stratum, text), labels))
+    """The rows of ``docs`` that the rules keep, with all their columns, whatever their names.
+
+    Null texts have no words and are rejected; equal rows are kept or rejected alike. Only labelled rows are measured to
+    choose the cutoffs. An empty table stays empty.
+    """
     columns = docs.columns
+    free, of = free_names(docs, "cutoffs", "of")
+    marked = labels.where("quality is not null").select(F.col("doc_id").alias(of))
+    labelled = docs.join(marked, F.col(f"`{key}`") == F.col(of), "left_semi")
+    cutoffs = choose_cutoffs(labelled_documents(measured(labelled, key, stratum, text), labels))
 
     def passes(cutoffs: list[float] | None, value: bytes) -> bool:
         counts = dict(zip(COUNTS, measure(value)))
@@ -198,5 +205,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum:
             yield batch.select(range(len(columns))).filter(good)
 
     bound_batches(docs.sparkSession)
-    free = max(columns, key=len) + "_cutoffs"  # longer than every other name
     return with_cutoffs(docs, stratum, cutoffs, free).mapInArrow(select, docs.schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,15 +38,17 @@ KEY_LINE = re.compile(rb"(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/]+)")
 ANY_HEX = re.compile(rb"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
 OPENSSH = b"openssh-key-v1\0"
+#: No key has so many parts, and no file so many OpenSSH keys.
+ITEMS, KEYS = 16, 1 << 10
 
 Span = tuple[int, int, int]
 
 
 def _der_items(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | None:
-    """(tag, begin, end) of the items that fill ``data[at:end]`` exactly, or None."""
+    """(tag, begin, end) of the items that fill ``data[at:end]`` exactly, or None. Keys have no more than ``ITEMS``."""
     items = []
     while at < end:
-        if at + 2 > end:
+        if at + 2 > end or len(items) == ITEMS:
             return None
         tag, size = data[at], data[at + 1]
         at += 2
@@ -65,12 +68,11 @@ def _der_items(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | N
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are an RSA, DSA, EC or PKCS #8 private key in DER, or an OpenSSH private key."""
     if data.startswith(OPENSSH):
-        at, parts = len(OPENSSH), []
+        at = len(OPENSSH)
+        cipher = data[at + 4:at + 4 + min(int.from_bytes(data[at:at + 4]), 64)]
         for _ in range(3):  # cipher, key derivation and its options, each after its length
-            size = int.from_bytes(data[at:at + 4])
-            parts.append(data[at + 4:at + 4 + size])
-            at += 4 + size
-        return at + 4 <= len(data) and parts[0].isascii() and parts[0] != b"" and data[at:at + 4] != b"\0" * 4
+            at += 4 + int.from_bytes(data[at:at + 4])
+        return at + 4 <= len(data) and cipher.isascii() and cipher != b"" and data[at:at + 4] != b"\0" * 4
     outer = _der_items(data, 0, len(data))
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -102,44 +104,90 @@ def _der_size(data: bytes) -> int:
     return 2 + width + size if data[2 + width:4 + width] == b"\2\1" else 0
 
 
-def _openssh_size(data: bytes) -> int:
+def _openssh_size(data: _Decoded) -> int:
     """Bytes of the OpenSSH key that ``data`` begins with; all of ``data`` if the key is cut off."""
     at = len(OPENSSH)
     field = lambda: 4 + int.from_bytes(data[at:at + 4])
-    cipher = data[at + 4:at + field()]
+    cipher = data[at + 4:at + min(field(), 68)]
     for _ in range(3):
         at += field()
     public, at = field() - 4, at + 4
-    while public >= 0 and at < len(data):  # the public keys, then all private ones as one field
+    while 0 <= public < KEYS and at < len(data):  # the public keys, then all private ones as one field
         at, public = at + field(), public - 1
     if cipher.endswith((b"gcm@openssh.com", b"poly1305@openssh.com")):
         at += 16  # these ciphers add a tag
     return min(at, len(data))
 
 
-def _decode_lines(text: bytes, at: int, most: int) -> tuple[bytes, int]:
-    """At most ``most`` bytes from the base64 lines that start at ``at``, and where their encoding ends."""
-    left, parts = -(-most * 4 // 3), []
-    while left and (line := KEY_LINE.match(text, at)):
-        parts.append(line[1][:left])
-        left -= len(parts[-1])
-        at = line.start(1) + len(parts[-1])
-    joined = b"".join(parts)
-    if len(joined) % 4 == 1:  # no byte ends in a single character
-        joined = joined[:-1]
-    return base64.b64decode(joined + b"=" * (-len(joined) % 4))[:most], at
+class _Lines:
+    """Successive lines of base64 text, found once however many of them look like the start of a key."""
+
+    def __init__(self, text: bytes, at: int) -> None:
+        self.text, self.starts, self.before = text, [], [0]
+        while line := KEY_LINE.match(text, at):
+            self.starts.append(line.start(1))
+            self.before.append(self.before[-1] + line.end(1) - line.start(1))
+            at = line.end()
+
+    def line_at(self, start: int) -> int | None:
+        """The line that begins at a place of the text."""
+        line = bisect_left(self.starts, start)
+        return line if line < len(self.starts) and self.starts[line] == start else None
+
+    def characters(self, begin: int, end: int) -> bytes:
+        parts, line = [], bisect_right(self.before, begin) - 1
+        while begin < end and line < len(self.starts):
+            upto = min(end, self.before[line + 1])
+            at = self.starts[line] - self.before[line]
+            parts.append(self.text[at + begin:at + upto])
+            begin, line = upto, line + 1
+        return b"".join(parts)
+
+    def end_of(self, characters: int) -> int:
+        """Where in the text so many characters of the lines end."""
+        line = bisect_left(self.before, characters) - 1
+        return self.starts[line] + characters - self.before[line]
+
+
+class _Decoded:
+    """The bytes that lines of base64 text stand for, from one line on. Only the slices asked for are decoded."""
+
+    def __init__(self, lines: _Lines, line: int, size: int | None = None) -> None:
+        self.lines, self.first = lines, lines.before[line]
+        held = (lines.before[-1] - self.first) * 3 // 4
+        self.size = held if size is None else min(size, held)
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at: int | slice) -> int | bytes:
+        if isinstance(at, int):
+            return self[at:at + 1][0]
+        begin, end, _ = at.indices(self.size)
+        coded = self.lines.characters(self.first + begin // 3 * 4, self.first - (-end // 3) * 4)
+        coded = coded[:-1] if len(coded) % 4 == 1 else coded  # no byte ends in a single character
+        return base64.b64decode(coded + b"=" * (-len(coded) % 4))[begin % 3:begin % 3 + max(0, end - begin)]
+
+    def startswith(self, prefix: bytes) -> bool:
+        return self[:len(prefix)] == prefix
+
+    def end(self) -> int:
+        """Where in the text the encoding ends."""
+        return self.lines.end_of(min(self.first - (-self.size * 4 // 3), self.lines.before[-1]))
 
 
 def _decoded_keys(text: bytes) -> Iterator[tuple[int, int]]:
-    at = 0
+    at, lines = 0, None
     while match := KEY_START.search(text, at):
         start, at = match.start(), match.end()
-        head, _ = _decode_lines(text, start, 30)
-        size = _openssh_size(_decode_lines(text, start, len(text))[0]) if head.startswith(OPENSSH) else _der_size(head)
-        if size > len(text):
-            continue
-        data, end = _decode_lines(text, start, size)
-        if is_private_key(data):  # whatever follows the key, on its line or on the next, is not part of it
+        line = lines and lines.line_at(start)
+        if line is None:
+            lines, line = _Lines(text, start), 0
+        data = _Decoded(lines, line)
+        size = _openssh_size(data) if data.startswith(OPENSSH) else _der_size(data[:30])
+        key = _Decoded(lines, line, size)
+        if size and is_private_key(key):  # whatever follows the key, on its line or on the next, is not part of it
+            end = key.end()
             at = end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip(b"="))
             yield start, at
     for match in ANY_HEX.finditer(text):

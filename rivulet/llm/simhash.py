@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.components import components
-from rivulet.llm.text import bound_batches, documents, utf8, written
+from rivulet.llm.text import bound_batches, documents, free_names, utf8, written
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -199,14 +199,15 @@ def one_per_group(df: DataFrame, key: str, text: str, words: int = SHINGLE_WORDS
     """The rows of ``df`` without near-duplicates: of each group the row with the smallest key stays.
 
     A null key counts as larger than all others. Of rows with equal keys the text's hash decides, and of rows equal in
-    both any one stays.
+    both any one stays. Other columns may have any names.
     """
     row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
-    groups = near_duplicates(df.select(row.alias("row"), text), "row", text, words, radius)
-    stay = groups.select(F.col("component").alias("_stays")).distinct()
-    found = df.withColumn("_row", row).join(stay, F.col("_row") == F.col("_stays"))
-    copy = F.row_number().over(Window.partitionBy("_stays").orderBy(F.lit(0)))
-    return found.withColumn("_copy", copy).where("_copy = 1").select(*[F.col(f"`{name}`") for name in df.columns])
+    groups = near_duplicates(df.select(row.alias("row"), F.col(text).alias("text")), "row", "text", words, radius)
+    own, stays, place = free_names(df, "row", "stays", "copy")
+    stay = groups.select(F.col("component").alias(stays)).distinct()
+    found = df.withColumn(own, row).join(stay, F.col(own) == F.col(stays))
+    copy = F.row_number().over(Window.partitionBy(stays).orderBy(F.lit(0)))
+    return found.withColumn(place, copy).where(F.col(place) == 1).select(*[F.col(f"`{name}`") for name in df.columns])
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,12 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(kind).to_pylist()]
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, made longer than every column name of ``df`` so that they clash with none."""
+    longest = max(map(len, df.columns))
+    return [name + "_" * longest for name in names]
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 

@@ -31,6 +31,8 @@ from rivulet.session import new_target, read_table
 SHARED_BYTES = 1000
 #: Index lines in a block.
 BLOCK_LINES = 2000
+#: Bytes of records that one task reads.
+READ_BYTES = 16 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
 ENTRY = "key binary, page_id long, file string, offset long, length long"
@@ -255,8 +257,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             source.close()
 
     bound_batches(captures.sparkSession)
-    part = F.floor(F.col("offset") / (64 << 20))  # neighbours are read together, large files by several tasks
-    places = captures.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    places = written(captures.select("file", "offset", "length"), "warc-places")
+    # neighbours are read together; places are small, so Spark can't tell from them how many tasks the records need
+    tasks = -(-(places.agg(F.sum("length")).head()[0] or 1) // READ_BYTES)
+    places = places.repartition(tasks, "file", F.floor(F.col("offset") / READ_BYTES)).sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 
