@@ -182,14 +182,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns, whatever their names.
 
-    Null texts have no words and are rejected; equal rows are kept or rejected alike. Only labelled rows are measured to
-    choose the cutoffs. An empty table stays empty.
+    Null texts have no words and are rejected; equal rows are kept or rejected alike. An empty table stays empty. Texts
+    are measured where they are read, once to choose the cutoffs and once to apply them, as that moves no text.
     """
     columns = docs.columns
-    free, of = free_names(docs, "cutoffs", "of")
-    marked = labels.where("quality is not null").select(F.col("doc_id").alias(of))
-    labelled = docs.join(marked, F.col(f"`{key}`") == F.col(of), "left_semi")
-    cutoffs = choose_cutoffs(labelled_documents(measured(labelled, key, stratum, text), labels))
+    [free] = free_names(docs, "cutoffs")
+    cutoffs = choose_cutoffs(labelled_documents(measured(docs, key, stratum, text), labels))
 
     def passes(cutoffs: list[float] | None, value: bytes) -> bool:
         counts = dict(zip(COUNTS, measure(value)))
