@@ -266,29 +266,30 @@ def daily_country_report(ev: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"))
 
 
-# Preset reports: name to dimensions (all daily). Journeys count events by name.
+# Preset reports: name to dimensions (all daily). The two journeys of ``JOURNEYS`` come on top.
 PRESETS = {
-    "traffic": ["utm_source"], "acquisition": ["utm_source", "country"], "events": ["event"],
+    "traffic": ["session_source"], "acquisition": ["utm_source", "country"], "events": ["event"],
     "pages": ["current_url"], "devices": ["os", "browser"], "landing_pages": ["landing_page"],
-    "ecommerce": ["currency"], "purchase_journey": ["event"], "checkout_journey": ["event"],
+    "ecommerce": ["currency"],
     "promotions": ["utm_source", "event"], "retention": ["cohort_day"], "demographics": ["country", "city"],
     "audiences": ["returning"], "tech": ["browser"], "advertising": ["utm_source", "current_url"],
 }
-PURCHASE_STEPS = ["Add To Cart", "Checkout Started", "Purchase", "purchase", "add_to_cart", "begin_checkout"]
 
 
 def preset_reports(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen daily preset reports as one long table.
 
     Output: ``preset, date, dimension_1, dimension_2, events, users, sessions,
-    revenue``. Landing page is the first page of the event's session; cohort
-    day is the user's first event date; returning marks users seen on an
-    earlier day.
+    revenue``. Landing page and session source are those of the first event of
+    the event's session; cohort day is the user's first event date; returning
+    marks users seen on an earlier day. The journeys have a row per step, with
+    the users and sessions that took all steps before it.
     """
     ev = events(spark, root)
     first_seen = ev.groupBy("distinct_id").agg(F.min(_day("event_time")).alias("cohort_day"))
     landing = ev.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
-        F.min_by("current_url", F.struct("event_time", "insert_id")).alias("landing_page"))
+        F.min_by("current_url", F.struct("event_time", "insert_id")).alias("landing_page"),
+        F.min_by(F.struct("utm_source"), F.struct("event_time", "insert_id"))["utm_source"].alias("session_source"))
     e = ev.join(first_seen, on="distinct_id", how="left").join(landing, on="session_id", how="left") \
         .withColumn("returning", F.when(_day("event_time") > F.col("cohort_day"), "returning").otherwise("new")) \
         .withColumn("cohort_day", F.col("cohort_day").cast("string"))
@@ -297,8 +298,6 @@ def preset_reports(spark: SparkSession, root: str) -> DataFrame:
     per_preset = []
     for name, dims in PRESETS.items():
         keep = F.lit(True)
-        if name in ("purchase_journey", "checkout_journey"):
-            keep = F.col("event").isin(PURCHASE_STEPS)
         if name == "ecommerce":
             keep = F.col("revenue").isNotNull()
         dim1 = F.coalesce(F.col(dims[0]).cast("string"), F.lit(NOT_SET))
@@ -313,8 +312,12 @@ def preset_reports(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("distinct_id").alias("users"),
         F.count_distinct("session_id").alias("sessions"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    steps = shopping_journeys(spark, root).select(
+        F.concat("journey", F.lit("_journey")).alias("preset"), "date", F.col("step").cast("string").alias("dimension_1"),
+        F.lit(None).cast("string").alias("dimension_2"), F.col("event_count").alias("events"), F.col("active_users").alias("users"),
+        "sessions", F.lit(0.0).alias("revenue"))
     return agg.where(F.col("date").isNotNull()).select(
-        "preset", "date", "dimension_1", "dimension_2", "events", "users", "sessions", "revenue")
+        "preset", "date", "dimension_1", "dimension_2", "events", "users", "sessions", "revenue").unionByName(steps)
 
 
 def sheet_grids(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import coerce as C
-from rivulet.functions.json import get_json, get_text, get_variant, json_kind, parse_object
+from rivulet.functions.json import entries, get_json, get_text, get_variant, json_kind, parse_object
 from rivulet.functions.jsontext import path_catalog
 from rivulet.operators import changes as CH
 from rivulet.operators import incremental as INC
@@ -185,10 +185,8 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     for t, k in L.KEY_FIELDS.items():
         key_null = F.when(table == t, get_variant(v, [k]).isNull()).otherwise(key_null)
         cursor = "created_at" if t == "events" else "updated_at"
-        others = [p for p in DECLARED_PATHS[t] if "." not in p and p not in (k, cursor)]
-        none = F.lit(True)
-        for o in others:
-            none = none & get_variant(v, [o]).isNull()
+        others = F.map_filter(entries(v), lambda name, _: ~name.isin(k, cursor))
+        none = F.forall(F.map_values(others), lambda value: F.coalesce(F.is_variant_null(value), F.lit(True)))
         all_null = F.when(table == t, none).otherwise(all_null)
     bad = F.lit(False)
     for path in (["amount"], ["value", "count"], ["value", "measure"]):

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
 import os
 import re
+import statistics
 import zipfile
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import analytics, feeds, landing, services, surveys
+from rivulet.plans import analytics, crm, feeds, historian, landing, services, surveys
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -168,3 +170,96 @@ def test_settings_go_before_declared_modes(spark, root):
     for key, of in versions.items():
         expected += Counter(("users", key, payload, at, later[0] if later else None) for (at, payload, _), later in zip(of, [*of[1:], None]))
     assert Counter(tuples(landing.ingest_with_table_settings(spark, root))) == expected
+
+
+def number(value) -> bool:
+    try:
+        return not isinstance(value, (bool, dict, list)) and float(value) is not None
+    except ValueError:
+        return False
+
+
+def test_breaches_of_the_contract_are_counted(spark, root):
+    keys = {"events": "event_id", "users": "user_id", "orders": "order_id", "metrics": "metric_id"}
+    expected = defaultdict(lambda: [0] * 7)
+    for r in table(root, "change_records"):
+        payload, key = parsed(r["payload"]), keys[r["source_table"]]
+        good = isinstance(payload, dict)
+        payload = payload if good else {}
+        value = payload.get("value") if isinstance(payload.get("value"), dict) else {}
+        numbers = [n for n in (payload.get("amount"), value.get("count"), value.get("measure")) if n is not None]
+        rest = [v for k, v in payload.items() if k not in (key, "created_at" if key == "event_id" else "updated_at")]
+        flags = (True, not good, r["record_key"] is None, r["cursor_at"] is None, good and payload.get(key) is None,
+                 good and r["feed"] == "changes" and not any(v is not None for v in rest), not all(map(number, numbers)))
+        counts = expected[r["source_table"], r["feed"]]
+        counts[:] = [n + flag for n, flag in zip(counts, flags)]
+    assert {r[:2]: list(r[2:]) for r in tuples(feeds.contract_violations(spark, root))} == expected
+
+
+def test_paths_are_held_against_the_declared_ones(spark, root):
+    seen = Counter()
+    for r in table(root, "change_records"):
+        payload = parsed(r["payload"])
+        for key, value in payload.items() if isinstance(payload, dict) else ():
+            seen.update([(r["source_table"], key), *((r["source_table"], f"{key}.{k}") for k in (value if isinstance(value, dict) else ()))])
+    declared = {(name, path) for name, paths in feeds.DECLARED_PATHS.items() for path in paths}
+    status = lambda of: "never_seen" if of not in seen else "matching" if of in declared else "undeclared"
+    assert {r[:2]: r[2:] for r in tuples(feeds.schema_drift(spark, root))} == {of: (status(of), seen[of]) for of in declared | set(seen)}
+
+
+def test_archived_objects_are_deleted(spark, root):
+    time = lambda text: dt.datetime.fromisoformat(text).replace(tzinfo=None)
+    last = {}
+    for r in table(root, "crm_objects"):
+        at = r["archived_at"] or r["updated_at"] if r["archived"] else r["updated_at"]
+        event = (time(at), r["archived"], r["properties"])
+        key = r["object_type"], r["id"]
+        last[key] = max(last.get(key, event + (r,)), event + (r,), key=lambda e: e[:3])
+    clean = lambda v: None if v in ("", {}, None) else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+    expected = {key: (time(r["updated_at"]), {k: clean(v) for k, v in json.loads(r["properties"]).items()})
+                for key, (_, archived, _, r) in last.items() if not archived}
+    assert {(r.object_type, r.id): (r.updated_at, r.properties) for r in crm.crm_objects_sync(spark, root).collect()} == expected
+
+
+def test_answers_are_rolled_up_per_question(spark, root):
+    newest = {}
+    for r in sorted(table(root, "survey_responses"), key=lambda r: (r["export_file"], r["response"])):
+        response = parsed(r["response"]) or {"values": {}}
+        if name := response.get("responseId") or response["values"].get("_recordId"):
+            newest[r["survey_id"], name] = response["values"]
+    choices, answered, sliders = Counter(), Counter(), defaultdict(list)
+    for (survey, _), values in newest.items():
+        for key, value in values.items():
+            if value is not None and re.fullmatch(r"QID\d+", key):
+                answered[survey, key] += 1
+                choices.update((survey, key, int(choice)) for choice in set(value if isinstance(value, list) else [value]))
+            if value is not None and re.fullmatch(r"QID\d+_1", key):
+                sliders[survey, key].append(float(value))
+    found = {r[:3]: r[3:] for r in tuples(surveys.survey_choice_rollup(spark, root))}
+    assert found == {key: (n, pytest.approx(100 * n / answered[key[:2]])) for key, n in choices.items()}
+    found = {r[:2]: r[2:] for r in tuples(surveys.survey_numeric_rollup(spark, root))}
+    assert found == {key: (len(v), min(v), max(v), pytest.approx(statistics.mean(v)), statistics.median(v)) for key, v in sliders.items()}
+
+
+def test_recorded_range_has_its_neighbours(spark, root):
+    start, end = dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 8)
+    readings = [tuple(r) for r in historian.S.distinct_readings(historian.readings(spark, root)).select("tag_webid", "ts", "value", "good").collect()]
+    times = defaultdict(list)
+    for tag, at, *_ in readings:
+        times[tag].append(at)
+    before = {tag: max((t for t in of if t < start), default=None) for tag, of in times.items()}
+    after = {tag: min((t for t in of if t > end), default=None) for tag, of in times.items()}
+    place = lambda tag, at: "inside" if start <= at <= end else "before" if at == before[tag] else "after" if at == after[tag] else None
+    expected = Counter((str(r), place(*r[:2])) for r in readings if place(*r[:2]))
+    assert Counter((str(tuple(r)[:4]), r.position) for r in historian.series_recorded(spark, root).collect()) == expected
+    with pytest.raises(ValueError):
+        historian.S.series_recorded(None, start, end, "Interpolated")
+
+
+def test_presets_have_one_report_each(spark, root):
+    found = {}
+    for r in analytics.preset_reports(spark, root).collect():
+        found.setdefault(r.preset, set()).add((r.date, r.dimension_1, r.events, r.users, r.sessions))
+    assert len(found) == 15 and found["purchase_journey"] != found["checkout_journey"]
+    traffic = {(r.date, r.source): r.sessions for r in analytics.traffic_report(spark, root).collect()}
+    assert sum(s for *_, s in found["traffic"]) >= sum(traffic.values())
