@@ -61,6 +61,23 @@ def flatten_hierarchy(nodes: DataFrame, node_id: str, parent_id: str, name: str)
     return state.where(found).select(F.col("_id").alias(node_id), F.col("_parent").alias(parent_id), "depth", "path")
 
 
+def ancestors(nodes: DataFrame, node_id: str, parent_id: str) -> DataFrame:
+    """Every node with itself and all nodes above it, each once: (node, above).
+
+    Each round doubles the distance that is looked up. On a loop, the rounds end once they find nothing new.
+    """
+    known = nodes.select(F.col(node_id).alias("node"))
+    up = nodes.select(F.col(node_id).alias("node"), F.col(parent_id).alias("above"))
+    jumps = _stored(up.join(known.select(F.col("node").alias("above")), "above", "left_semi").select("node", "above"))
+    pairs, before = _stored(known.select("node", F.col("node").alias("above"))), 0
+    while (found := pairs.count()) > before:
+        higher = jumps.select("node", F.col("above").alias("via"))
+        further = higher.join(pairs.select(F.col("node").alias("via"), "above"), "via").select("node", "above")
+        onward = higher.join(jumps.select(F.col("node").alias("via"), "above"), "via").select("node", "above")
+        pairs, jumps, before = _stored(pairs.unionByName(further).distinct()), _stored(onward), found
+    return pairs
+
+
 def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     """All pages that are read when links are followed: (start, page, position), the start itself at position 0.
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import new_target
+
 ROWS_PER_RANGE = 200_000
 #: Ranges of one key at most; beyond it, ranges grow and are sorted with spilling.
 MAX_RANGES = 10_000
@@ -113,3 +115,33 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[str], marker: str,
     w_in = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = F.last(payload, ignorenulls=True).over(w_in)
     return j.withColumn("_last", F.coalesce(local, F.col("_carry_in"))).drop(_B, "_carry_in")
+
+
+def earlier_max(df: DataFrame, keys: list[str], order: list[str], value: str, rows_per_range: int | None = None) -> DataFrame:
+    """Add ``_before``: the greatest ``value`` among the rows before each row of its key, null for the first.
+
+    Intervals sorted by start show with it what earlier ones already cover. Heavy keys are split into ranges, which take
+    the greatest value of earlier ranges from a summary. ``df`` is read several times, so give it stored rows.
+    """
+    d = assign_ranges(df, keys, order[0], rows_per_range)
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    tops = d.groupBy(*keys, _B).agg(F.max(value).alias("_top"))
+    carried = tops.select(*keys, _B, F.max("_top").over(before.partitionBy(*keys)).alias("_carried"))
+    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return d.join(carried, [*keys, _B]).withColumn("_before", F.greatest(F.max(value).over(inside), F.col("_carried"))).drop(_B, "_carried")
+
+
+def numbered(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's position within its key from 1, by ``order``, which must leave no ties between different rows.
+
+    Rows are dealt into sorted slices of about equal size and written once. A key that fills many slices is numbered in
+    each of them, starting from the number of its rows in earlier ones.
+    """
+    target = new_target(df.sparkSession, "numbered")
+    df.repartitionByRange(F.col(key), *order).withColumn("_slice", F.spark_partition_id()).write.parquet(target)
+    rows = df.sparkSession.read.schema(df.withColumn("_slice", F.lit(0)).schema).parquet(target)
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, "_slice").agg(F.count("*").alias("_rows")).select(
+        key, "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    return rows.join(starts, [key, "_slice"]).withColumn(name, F.col("_start") + place).drop("_slice", "_start")

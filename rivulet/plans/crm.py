@@ -61,7 +61,7 @@ def crm_objects_sync(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select("object_type", "id", "created_at", "updated_at", "properties")
 
 
-def association_ids(df: DataFrame, kinds: list[str]) -> DataFrame:
+def association_columns(kinds: list[str]) -> list[Column]:
     """One id array per association kind from nested results or bare lists; absent is []."""
     v = parse_any(F.col("associations"))
     cols = []
@@ -70,7 +70,12 @@ def association_ids(df: DataFrame, kinds: list[str]) -> DataFrame:
         nested = F.transform(elements(node, ["results"]), lambda e: get_text(e, ["id"]))
         bare = F.transform(elements(node, []), lambda e: variant_text(e))
         cols.append(F.coalesce(nested, bare, F.array().cast("array<string>")).alias(k))
-    return df.select("object_type", "id", "updated_at", *cols)
+    return cols
+
+
+def association_ids(df: DataFrame, kinds: list[str]) -> DataFrame:
+    """Object versions with their ids per association kind."""
+    return df.select("object_type", "id", "updated_at", *association_columns(kinds))
 
 
 def association_ids_query(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +125,30 @@ def crm_association_bridge(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("id").alias("contact_id"), F.explode("companies").alias("company_id"))
     companies = cur.where(F.col("object_type") == "companies").select(F.col("id").alias("company_id"))
     return R.junction_table(contacts, companies, "contact_id", "company_id")
+
+
+def company_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Each current company with its contacts, deals, tickets, deal value and latest activity."""
+    target = new_target(spark, "crm_linked_objects")
+    props = empty_to_null_map(F.col("properties"))
+    links = F.struct(*association_columns(ASSOCIATION_KINDS))
+    current_objects(objects(spark, root)).select(
+        "object_type", "id", C.to_timestamp_iso_z(F.col("updated_at")).alias("updated_at"), F.element_at(props, "name").alias("name"),
+        C.to_double(F.element_at(props, "amount")).alias("amount"), links.alias("links")).write.parquet(target)
+    return companies_with_links(spark.read.parquet(target))
+
+
+def companies_with_links(current: DataFrame) -> DataFrame:
+    """One row per company. A link counts once, whichever side lists it and however often, if both objects are current."""
+    companies = current.where("object_type = 'companies'")
+    pairs = current.where("object_type in ('contacts', 'deals', 'tickets')").select(
+        F.explode("links.companies").alias("company_id"), "object_type", "id")
+    for kind in ("contacts", "deals", "tickets"):
+        pairs = pairs.unionByName(companies.select(F.col("id").alias("company_id"), F.lit(kind).alias("object_type"), F.explode(f"links.{kind}").alias("id")))
+    linked = pairs.distinct().join(current.select("object_type", "id", "updated_at", "amount"), ["object_type", "id"])
+    totals = linked.groupBy("company_id").agg(
+        *[F.count_if(F.col("object_type") == kind).alias(kind) for kind in ("contacts", "deals", "tickets")],
+        F.sum(F.when(F.col("object_type") == "deals", F.col("amount"))).alias("amounts"), F.max("updated_at").alias("latest"))
+    counts = [F.coalesce(kind, F.lit(0)).alias(kind) for kind in ("contacts", "deals", "tickets")]
+    return companies.select(F.col("id").alias("company_id"), "name", "updated_at").join(totals, "company_id", "left").select(
+        "company_id", "name", *counts, F.coalesce("amounts", F.lit(0.0)).alias("deal_amount"), F.greatest("updated_at", "latest").alias("last_activity"))
