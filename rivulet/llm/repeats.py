@@ -1,13 +1,16 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Every start of a ``LENGTH``-byte string is a suffix to compare. Suffixes are put into buckets by their content: the
-smallest hash among the string's ``GRAM``-byte parts, which equal strings share. Neighbouring suffixes mostly share a
-bucket and form a run. Three steps, each exact, then settle ever fewer suffixes:
+Every start of a ``LENGTH``-byte string is a suffix to compare. Suffixes are put into buckets by the hash of one of the
+string's parts, which is chosen by content, so that equal strings share it. Neighbouring suffixes mostly
+share a bucket and form a run:
 
 1. a bucket with a single run, in which no part repeats, holds no repeated string;
-2. runs with equal bytes in one bucket are repeated as a whole. The runs that remain are formed anew by other hashes,
-   which settles all but the suffixes close to the edge of a repeated passage;
-3. only those are compared one by one, through a digest of their ``LENGTH`` bytes.
+2. runs with equal bytes in one bucket are repeated as a whole;
+3. what remains are runs across the edge of a repeated passage. They are cut into ever shorter runs, which settles all
+   but a few suffixes at the very edge, and these are compared one by one.
+
+Equal means equal digests of 128 bits: among 10 ** 13 strings, the chance that any two different ones share a digest is
+below one in a trillion.
 
 Buckets are aggregated before they are shuffled, so a string found in very many documents is no obstacle. Texts are
 never shuffled: what is known about the documents is written to one folder for each block of rows of an input file.
@@ -15,7 +18,7 @@ never shuffled: what is known about the documents is written to one folder for e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,21 +33,27 @@ from pyspark.sql import types as T
 from rivulet.llm.text import bound_batches, documents, utf8, written
 from rivulet.session import new_target
 
-LENGTH, GRAM = 200, 32
-#: Times that runs are formed, each time by another hash.
-LEVELS = 4
+LENGTH = 200
+#: The part that gives a suffix its bucket, and its bytes, each time that runs are formed: that with the smallest hash, or of those whose
+#: hash is divisible by ``SHARE`` the last or first one. Across the end of a passage the last parts differ, across its start
+#: the first ones do. Their parts are long, as few long parts are common outside of repeated passages.
+CHOICES = (("smallest", 32), ("last", 128), ("first", 128))
+SHARE = 16
 #: A row's number is that of its file, times 2 ** FILE_BITS, plus its place in the file; 2 ** BLOCK_BITS rows are a block.
 FILE_BITS, BLOCK_BITS = 36, 14
 #: Bytes handled at a time.
 PART = 1 << 20
 BASE = 0x9E3779B97F4A7C15
+#: Columns that hold a digest.
+DIGEST = ["digest", "digest_rest"]
+DIGEST_SCHEMA = "digest long, digest_rest long"
 
 
 def _powers(sizes: tuple[int, ...]) -> dict[int, np.uint64]:
     return {k: np.uint64(pow(BASE, k, 1 << 64)) for k in sizes}
 
 
-POWERS = _powers((1, 2, 4, 8, 16, 32, 64, 72))
+POWERS = _powers((1, 2, 4, 8, 16, 32, 64))
 
 
 def _mixed(hashes: np.ndarray, level: int = 0) -> np.ndarray:
@@ -62,11 +71,28 @@ def _polynomials(raw: np.ndarray, most: int) -> dict[int, np.ndarray]:
     return found
 
 
-def suffix_digests(raw: np.ndarray) -> np.ndarray:
-    """A digest of the ``LENGTH`` (128 + 64 + 8) bytes from each position on."""
-    n, parts = len(raw) - LENGTH + 1, _polynomials(raw, 128)
-    tail = parts[64][128:128 + n] * POWERS[8] + parts[8][192:192 + n]
-    return _mixed(parts[128][:n] * POWERS[72] + tail)
+def _digests(strings: Iterable[bytes]) -> list[pa.Array]:
+    """The halves of the strings' 128-bit digests."""
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.int64).reshape(-1, 2)
+    return [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())]
+
+
+def _buckets(parts: np.ndarray, choice: str, gram: int) -> np.ndarray:
+    """Of each suffix, the hash of the part that is its bucket; the smallest one where no other can be chosen."""
+    least, size, width = parts, 1, LENGTH - gram + 1
+    while 2 * size <= width:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    least = np.minimum(least[:size - width], least[width - size:])
+    if choice == "smallest":
+        return least
+    places, eligible = np.arange(len(parts)), parts % np.uint64(SHARE) == 0
+    if choice == "first":
+        chosen = np.minimum.accumulate(np.where(eligible, places, len(parts) + width)[::-1])[::-1][:len(least)]
+        inside = chosen < places[:len(least)] + width
+    else:
+        chosen = np.maximum.accumulate(np.where(eligible, places, -1))[width - 1:]
+        inside = chosen >= places[:len(least)]
+    return np.where(inside, parts[np.where(inside, chosen, 0)], least)
 
 
 def runs(joined: bytes, offsets: np.ndarray, counts: np.ndarray, level: int = 0) -> tuple[np.ndarray, ...]:
@@ -74,19 +100,16 @@ def runs(joined: bytes, offsets: np.ndarray, counts: np.ndarray, level: int = 0)
 
     Returns the interval, start, number of suffixes, bucket, and whether the bucket's part is found again in the run.
     """
-    parts = _mixed(_polynomials(np.frombuffer(joined, np.uint8), GRAM)[GRAM], level)
-    least, size, width = parts, 1, LENGTH - GRAM + 1
-    while 2 * size <= width:
-        least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    least = np.minimum(least[:size - width], least[width - size:])
+    choice, gram = CHOICES[level]
+    parts = _mixed(_polynomials(np.frombuffer(joined, np.uint8), gram)[gram], level)
     of = np.repeat(np.arange(len(counts)), counts)
     at = np.arange(len(of)) + (offsets - np.cumsum(counts) + counts)[of]
-    buckets = least[at]
+    buckets = _buckets(parts, choice, gram)[at]
     first = np.nonzero(np.concatenate([[True], (buckets[1:] != buckets[:-1]) | (of[1:] != of[:-1])]))[0]
     suffixes = np.diff(np.append(first, len(at)))
     starts, buckets = at[first], buckets[first]
     # all parts that lie in a run's bytes, one run after the other
-    inside = suffixes + width - 1
+    inside = suffixes + LENGTH - gram
     edges = np.cumsum(inside) - inside
     places = np.arange(inside.sum()) + np.repeat(starts - edges, inside)
     again = np.add.reduceat(parts[places] == np.repeat(buckets, inside), edges, dtype=np.int64) > 1
@@ -174,10 +197,9 @@ def _find_runs(level: int, folder: str | None):
         for joined, rows, begins, offsets, counts in _intervals(batches, folder):
             of, starts, suffixes, buckets, again = runs(joined, offsets, counts, level)
             ends = (starts + suffixes + LENGTH - 1).tolist()
-            digests = np.array([xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts.tolist(), ends)], np.uint64)
-            columns = rows[of], begins[of] + starts - offsets[of], suffixes, buckets.view(np.int64), again, digests.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                             names=["row", "start", "suffixes", "bucket", "again", "digest"])
+            columns = rows[of], begins[of] + starts - offsets[of], suffixes, buckets.view(np.int64), again
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *_digests(joined[a:b] for a, b in zip(starts.tolist(), ends))],
+                                             names=["row", "start", "suffixes", "bucket", "again", *DIGEST])
 
     return find
 
@@ -187,23 +209,22 @@ def _compare_suffixes(folder: str):
         for joined, rows, begins, offsets, counts in _intervals(batches, folder):
             of = np.repeat(np.arange(len(counts)), counts)
             within = np.arange(len(of)) - (np.cumsum(counts) - counts)[of]
-            digests = suffix_digests(np.frombuffer(joined, np.uint8))[offsets[of] + within]
-            columns = rows[of], begins[of] + within, digests.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "digest"])
+            digests = _digests(joined[a:a + LENGTH] for a in (offsets[of] + within).tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(rows[of]), pa.array(begins[of] + within), *digests], names=["row", "start", *DIGEST])
 
     return compare
 
 
 def _settle_runs(found: DataFrame) -> DataFrame:
     """Runs (row, start, suffixes, whole, open): those repeated as a whole, and those to be looked at more closely."""
-    equal = found.groupBy("bucket", "digest").agg(F.count("*").alias("n"), F.max("again").alias("again"),
-                                                  F.min(F.struct("row", "start")).alias("first"))
+    equal = found.groupBy("bucket", *DIGEST).agg(F.count("*").alias("n"), F.max("again").alias("again"),
+                                                F.min(F.struct("row", "start")).alias("first"))
     buckets = equal.groupBy("bucket").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"), F.max("again").alias("any"))
     shared = buckets.where("all > 1 or any").select("bucket", "kinds")
-    marked = equal.join(shared, "bucket").select("bucket", "digest", "first", "kinds", (F.col("n") > 1).alias("whole"))
+    marked = equal.join(shared, "bucket").select("bucket", *DIGEST, "first", "kinds", (F.col("n") > 1).alias("whole"))
     # one of several equal runs stands for them all when other runs of its bucket are compared
     stands = (F.col("kinds") > 1) & (F.col("first") == F.struct("row", "start"))
-    return found.join(marked, ["bucket", "digest"]).select("row", "start", "suffixes", "whole", (~F.col("whole") | stands).alias("open"))
+    return found.join(marked, ["bucket", *DIGEST]).select("row", "start", "suffixes", "whole", (~F.col("whole") | stands).alias("open"))
 
 
 def repeated_strings(rows: DataFrame) -> str:
@@ -211,14 +232,14 @@ def repeated_strings(rows: DataFrame) -> str:
     bound_batches(rows.sparkSession)
     texts = rows.select("row", "text")
     folder, settled = None, []
-    for level in range(LEVELS):
-        found = texts.mapInArrow(_find_runs(level, folder), "row long, start long, suffixes long, bucket long, again boolean, digest long")
+    for level in range(len(CHOICES)):
+        found = texts.mapInArrow(_find_runs(level, folder), f"row long, start long, suffixes long, bucket long, again boolean, {DIGEST_SCHEMA}")
         marks = written(_settle_runs(written(found, "repeat-runs")), "repeat-marks")
         settled.append(marks.where("whole").select("row", "start", "suffixes"))
         folder = _write_known(marks.where("open"), "repeat-open")
-    single = written(texts.mapInArrow(_compare_suffixes(folder), "row long, start long, digest long"), "repeat-suffixes")
-    twice = single.groupBy("digest").count().where("count > 1").select("digest")
-    hits = single.join(twice, "digest").select("row", "start", F.lit(1).cast("long").alias("suffixes"))
+    single = written(texts.mapInArrow(_compare_suffixes(folder), f"row long, start long, {DIGEST_SCHEMA}"), "repeat-suffixes")
+    twice = single.groupBy(*DIGEST).count().where("count > 1").select(*DIGEST)
+    hits = single.join(twice, DIGEST).select("row", "start", F.lit(1).cast("long").alias("suffixes"))
     return _write_known(reduce(DataFrame.union, settled, hits), "repeat-found")
 
 
