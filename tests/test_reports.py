@@ -232,6 +232,18 @@ def test_readings_during_frames(spark, root):
         close({r[:2]: r[2:] for r in tuples(found)}, expected)
 
 
+def test_pairs_of_frame_and_silent_tag_are_never_shuffled(spark, root, capsys):
+    tags.frame_reading_summary(spark, root).explain()
+    made_last, below = capsys.readouterr().out.split("Generate inline", 1)
+    assert "Exchange" not in made_last and "Join" not in made_last and "Exchange" in below
+
+
+def test_elements_with_many_tags_are_dealt_out(spark, root, monkeypatch):
+    whole = tuples(tags.frame_reading_summary(spark, root))
+    monkeypatch.setattr(tags, "TAGS_TOGETHER", 1)
+    close({r[:2]: r[2:] for r in tuples(tags.frame_reading_summary(spark, root))}, {r[:2]: r[2:] for r in whole})
+
+
 def test_hours_of_events_on_assets(spark, root, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 5)
     parents = {e["element_id"]: e["parent_id"] for e in table(root, "asset_elements")}
