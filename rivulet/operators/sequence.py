@@ -13,6 +13,9 @@ that bunch in time are spread too. Light keys form a single range.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ MAX_RANGES = 10_000
 
 _B = "_seq_range"
 RANGE = _B
+#: Range of the keys that are not split.
+WHOLE = -1
 
 
 def _order_number(c: Column, dtype: str) -> Column:
@@ -43,23 +48,28 @@ def range_of(value: Column, bounds: Column) -> Column:
 
 def assign_ranges(df: DataFrame, keys: list[str], order_col: str,
                   rows_per_range: int | None = None) -> DataFrame:
-    """Add a range number within each key; heavy keys are split by ``order_col``.
+    """Add a range number within each key; heavy keys are split by ``order_col``, all others have range ``WHOLE``.
 
     Rows with equal ``order_col`` always share a range. ``rows_per_range``
-    defaults to the module's ``ROWS_PER_RANGE``.
+    defaults to the module's ``ROWS_PER_RANGE``. Heavy keys and their edges are
+    few, about one edge per ``rows_per_range`` rows, and are sent to the rows:
+    a join that shuffles by key would sort all rows of a heavy key in one task.
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     num = _order_number(F.col(order_col), dict(df.dtypes)[order_col])
     heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_range)
     most = heavy.agg(F.max("_n")).head()[0]
     if most is None:
-        return df.withColumn(_B, F.lit(0).cast("bigint"))
+        return df.withColumn(_B, F.lit(WHOLE).cast("bigint"))
     parts = min(MAX_RANGES, -(-most // rows_per_range))
     shares = [i / parts for i in range(1, parts)]
-    bounds = (df.join(heavy, on=keys, how="left_semi").groupBy(*keys)
-              .agg(F.percentile_approx(num, shares, 4 * parts + 100).alias("_bounds")))
-    joined = df.join(bounds, on=keys, how="left")
-    return joined.withColumn(_B, range_of(num, F.col("_bounds")).cast("bigint")).drop("_bounds")
+    edges = (df.join(F.broadcast(heavy), on=keys, how="left_semi").groupBy(*keys)
+             .agg(F.percentile_approx(num, shares, 4 * parts + 100).alias("_all"), F.floor(F.lit(most) / F.count(F.lit(1))).alias("_step")))
+    # the edges are those of the heaviest key; a key with a third of its rows needs every third of them
+    bounds = edges.select(*keys, F.filter("_all", lambda _, i: (i + 1) % F.col("_step") == 0).alias("_bounds"))
+    joined = df.join(F.broadcast(bounds), on=keys, how="left")
+    ranges = F.when(F.col("_bounds").isNull(), WHOLE).otherwise(range_of(num, F.col("_bounds")))
+    return joined.withColumn(_B, ranges.cast("bigint")).drop("_bounds")
 
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
@@ -67,23 +77,25 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list
                    rows_per_range: int | None = None, keep_ranges: bool = False) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of ``order + carry`` of the adjacent rows.
 
-    ``(keys, order)`` must identify a row. Rows with a null key are not
-    supported (quarantine them first). The first order column decides ranges;
+    ``(keys, order)`` must identify a row. Rows with a null key are dropped
+    (quarantine them first). The first order column decides ranges;
     a frame that already carries ranges from :func:`assign_ranges` (for
     example a subset of an earlier ranged frame) keeps them, which saves the
-    heavy-key pass.
+    heavy-key pass. Only split keys have neighbours in other ranges, so their
+    few edges are sent to the rows, which are shuffled and sorted once.
     """
     d = df if RANGE in df.columns else assign_ranges(df, keys, order[0], rows_per_range)
     fields = list(dict.fromkeys(order + carry))
     payload = F.struct(*[F.col(c) for c in fields])
     ordkey = F.struct(*[F.col(c) for c in order])
-    edge = d.groupBy(*keys, _B).agg(F.min_by(payload, ordkey).alias("_first"),
-                                    F.max_by(payload, ordkey).alias("_last"))
+    edge = d.where(F.col(_B) != WHOLE).groupBy(*keys, _B).agg(F.min_by(payload, ordkey).alias("_first"),
+                                                              F.max_by(payload, ordkey).alias("_last"))
     w_rng = Window.partitionBy(*keys).orderBy(_B)
     edge = edge.select(*keys, _B,
                        F.lag("_last").over(w_rng).alias("_edge_prev"),
                        F.lead("_first").over(w_rng).alias("_edge_next"))
-    j = d.join(edge, on=keys + [_B], how="inner")
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    j = d.where(keyed).join(F.broadcast(edge), on=keys + [_B], how="left")
     w_in = Window.partitionBy(*keys, _B).orderBy(*order)
     if prev:
         j = j.withColumn("_prev", F.coalesce(F.lag(payload).over(w_in), F.col("_edge_prev")))

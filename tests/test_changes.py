@@ -196,3 +196,18 @@ def test_rows_bunched_in_time_are_spread(spark):
                                     .otherwise(5_000_000 + F.col("id") / 100).alias("t"))
     sizes = [r["count"] for r in assign_ranges(df, ["k"], "t", rows_per_range=1000).groupBy("_seq_range").count().collect()]
     assert len(sizes) == 10 and sum(sizes) == 10_000 and max(sizes) < 1500
+
+
+def test_heavy_keys_are_not_gathered_to_be_split(spark, capsys):
+    from rivulet.operators.sequence import assign_ranges, with_neighbors
+
+    df = spark.range(5000).selectExpr("if(id < 4000, 'heavy', string(id)) k", "id t")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for split in (assign_ranges(df, ["k"], "t", rows_per_range=1000), with_neighbors(df, ["k"], ["t"], [], rows_per_range=1000)):
+            split.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
