@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import sequence
 from rivulet.operators.changes import snapshot_changes
 from rivulet.plans import analytics, imaging, landing, surveys
 from rivulet.sources.files import csv_cells
@@ -48,6 +49,28 @@ def test_overrides_choose_the_mode(spark, tmp_path):
         landing.ingest_tables(df, str(tmp_path / "x"), {"users": landing.TableOverride(mode="other")})
 
 
+def test_syncing_all_tables_never_gathers_a_heavy_key(spark, tmp_path, monkeypatch, capsys):
+    df = landed_rows(spark, str(tmp_path), [("metrics", "changes", "heavy" if h < 60 else f"m{h}", h, f'{{"name": "n{h // 2}"}}') for h in range(80)])
+    write, plans = landing._write, []
+
+    def explained(rows, path):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(rows, path)
+
+    monkeypatch.setattr(landing, "_write", explained)
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 10)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = landing.ingest_tables(df, str(tmp_path / "targets")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.table_name: r["rows"] for r in report} == {"events": 0, "users": 0, "orders": 0, "metrics": 30 + 20}
+    assert len(plans) == 4 and any("BroadcastHashJoin" in p for p in plans)
+    assert not any(join in p for p in plans for join in ("SortMergeJoin", "ShuffledHashJoin"))
+
+
 def test_csv_lines_of_any_shape(spark):
     long = ",".join(f'"a, {i}"' for i in range(20_000))
     lines = [long, '\ufeffx,"say ""hi"", you",,""', None]
