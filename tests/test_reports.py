@@ -13,6 +13,7 @@ import pytest
 from rivulet.operators import relate, sequence
 from rivulet.plans import analytics, assets, audience, audit, crm, landing, patients, tags
 from rivulet.plans.historian import series
+from tests.test_landing_rules import landed_rows
 from tests.test_whole_tables import parsed, root, table, tuples
 
 
@@ -291,3 +292,22 @@ def test_changes_of_fields_rebuild_the_tables(spark, root):
         assert {f: v for f, v in state.items() if v is not None} == {f: float(v) if isinstance(v, int) or hasattr(v, "as_tuple") else v
                                                                      for f, v in current.get(key, {}).items()}
     assert changes and all(key in log for key, fields in current.items() if fields)
+
+
+def test_changes_of_heavy_keys_are_not_gathered(spark, tmp_path, monkeypatch, capsys):
+    # made-up records: one heavy key in each table, one of them deleted in between
+    rows = [(t, "deletes" if (t, h) == ("orders", 30) else "changes", "heavy" if h < 60 else f"k{h}", h, json.dumps({"name": f"n{h // 2}", "status": f"s{h // 3}"}))
+            for t in ("users", "orders", "metrics") for h in range(70)]
+    landed_rows(spark, str(tmp_path), rows)
+    whole = sorted(map(repr, audit.field_change_log(spark, str(tmp_path)).collect()))
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 10)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = audit.field_change_log(spark, str(tmp_path))
+        split.explain()
+        plan = capsys.readouterr().out
+        assert sorted(map(repr, split.collect())) == whole and len(whole) > 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
